@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslake.plans import computed, reports
+from campuslake import model
+from campuslake.plans import computed, quality, reports
 from campuslake.sources.tables import read_table
 
 
@@ -66,3 +67,57 @@ def registrations_for_event(spark: SparkSession, root: str, event_id: int | None
 def sql_udf_total_registrations(spark: SparkSession, root: str) -> DataFrame:
     events, registrations = _t(spark, root, "campus_event", "registration")
     return computed.ticket_counts_by_sql_function(spark, events, registrations)
+
+
+# ---------------------------------------------------------------- validation
+def _check(spark: SparkSession, root: str, check: str) -> DataFrame:
+    tables = {n: read_table(spark, root, n) for n in quality.tables_read_by(check)}
+    return quality.run_check(check, tables)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_not_null")
+
+
+def check_range(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_range")
+
+
+def check_allowed_values(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_allowed_values")
+
+
+def check_time_order(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_time_order")
+
+
+def check_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_primary_key")
+
+
+def check_composite_key(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_composite_key")
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_unique")
+
+
+def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_foreign_key")
+
+
+def check_optional_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_optional_foreign_key")
+
+
+def check_string_length(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_string_length")
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return _check(spark, root, "check_type_bounds")
+
+
+def constraint_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_report({n: read_table(spark, root, n) for n in model.LOAD_ORDER})

@@ -76,3 +76,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
     """Read several declared tables (all of them by default)."""
     return {n: read_table(spark, root, n) for n in (names or model.LOAD_ORDER)}
+
+
+# Reference SQL (DuckDB dialect): every stored event row in declared column order.
+SCAN_CAMPUS_EVENT_SQL = """
+SELECT event_id, title, description, category_id, venue_id, organizer_id,
+       scheduled_start, scheduled_end
+FROM campus_event
+"""

@@ -46,7 +46,8 @@ def odd_dir(data_dir) -> str:
 def spark():
     builder = (SparkSession.builder.master("local[4]").appName("campuslake-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.driver.memory", "4g"))
+               .config("spark.driver.memory", "4g")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
