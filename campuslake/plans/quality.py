@@ -72,8 +72,12 @@ def row_rules(spec: model.Table, kinds=ROW_KINDS) -> list[tuple[str, Column]]:
         for c in spec.columns:
             # trailing spaces beyond the width are cut on store, not rejected
             if c.max_chars is not None:
+                # UTF-16 units never exceed UTF-8 bytes, so the cheap byte count
+                # screens out almost every value before any re-encoding
+                trimmed = F.rtrim(F.col(c.name))
                 rules.append((model.rule_name("length", c.name),
-                              utf16_length(F.rtrim(F.col(c.name))) > c.max_chars))
+                              (utf8_length(trimmed) > c.max_chars)
+                              & (utf16_length(trimmed) > c.max_chars)))
             elif c.max_bytes is not None:
                 rules.append((model.rule_name("length", c.name),
                               utf8_length(F.rtrim(F.col(c.name))) > c.max_bytes))
@@ -90,12 +94,15 @@ def row_violations(df: DataFrame, spec: model.Table, kinds=ROW_KINDS) -> DataFra
     rules = row_rules(spec, kinds)
     if not rules:
         return None
-    broken = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                                for name, cond in rules]), lambda x: x.isNotNull())
-    return (df.select(row_key(spec).alias("row_key"), broken.alias("_broken"))
-            .filter(F.size("_broken") > 0)
-            .select(F.lit(spec.name).alias("table_name"),
-                    F.explode("_broken").alias("rule"), "row_key"))
+    flags = [F.coalesce(cond, F.lit(False)) for _, cond in rules]
+    # one code-generated predicate keeps only rows breaking some rule; the
+    # per-rule names are produced for those few rows only
+    any_broken = reduce(lambda a, b: a | b, flags)
+    names = F.array(*[F.when(flag, F.lit(name)) for (name, _), flag in zip(rules, flags)])
+    return (df.filter(any_broken)
+            .select(F.lit(spec.name).alias("table_name"), F.explode(names).alias("rule"),
+                    row_key(spec).alias("row_key"))
+            .filter(F.col("rule").isNotNull()))
 
 
 def _as_violations(df: DataFrame, spec: model.Table, rule: str) -> DataFrame:
