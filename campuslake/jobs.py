@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import model
-from campuslake.plans import computed, quality, reports
+from campuslake.operators import keys
+from campuslake.plans import computed, loading, quality, reports
+from campuslake.session import fresh_folder
 from campuslake.sources.tables import read_table
 
 
@@ -121,3 +123,22 @@ def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.constraint_report({n: read_table(spark, root, n) for n in model.LOAD_ORDER})
+
+
+# ---------------------------------------------------------------- loading
+def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Identity numbering 1..N of all ticket rows in registration_id order."""
+    (registrations,) = _t(spark, root, "registration")
+    return keys.assign_keys(registrations.select("registration_id"), "registration_id")
+
+
+def drop_repeated_rows(spark: SparkSession, root: str, table: str = "registration") -> DataFrame:
+    (df,) = _t(spark, root, table)
+    return loading.drop_repeated_rows(df)
+
+
+def full_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild all tables from the raw batches at ``root`` into ``out_root``
+    (a new folder below the shared checkpoint folder by default)."""
+    batches = {n: read_table(spark, root, n) for n in model.LOAD_ORDER}
+    return loading.full_refresh(spark, batches, out_root or fresh_folder(spark, "refresh"))
