@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import model
 from campuslake.operators import keys
-from campuslake.plans import computed, loading, quality, reports
+from campuslake.plans import (computed, loading, quality, ratings, reports, students, surveys,
+                              tickets, venues)
 from campuslake.session import fresh_folder
 from campuslake.sources.tables import read_table
 
@@ -142,3 +143,177 @@ def full_refresh(spark: SparkSession, root: str, out_root: str | None = None) ->
     (a new folder below the shared checkpoint folder by default)."""
     batches = {n: read_table(spark, root, n) for n in model.LOAD_ORDER}
     return loading.full_refresh(spark, batches, out_root or fresh_folder(spark, "refresh"))
+
+
+# ---------------------------------------------------------------- tickets
+def event_revenue(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return tickets.event_revenue(regs, events)
+
+
+def attendance_rate_by_event(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return tickets.attendance_rate_by_event(regs, events)
+
+
+def no_show_students(spark: SparkSession, root: str) -> DataFrame:
+    regs, events, studs = _t(spark, root, "registration", "campus_event", "student")
+    return tickets.no_show_students(regs, events, studs)
+
+
+def venue_utilization(spark: SparkSession, root: str) -> DataFrame:
+    events, venue, regs = _t(spark, root, "campus_event", "venue", "registration")
+    return tickets.venue_utilization(events, venue, regs)
+
+
+def repeat_registrations(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return tickets.repeat_registrations(regs)
+
+
+def guest_share_by_event(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return tickets.guest_share_by_event(regs)
+
+
+def guest_contacts(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return tickets.guest_contacts(regs)
+
+
+def registration_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return tickets.registration_lead_time(regs, events)
+
+
+def monthly_registration_trend(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return tickets.monthly_registration_trend(regs)
+
+
+def student_running_attendance(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return tickets.student_running_attendance(regs, events)
+
+
+def major_top_attendees(spark: SparkSession, root: str) -> DataFrame:
+    studs, regs = _t(spark, root, "student", "registration")
+    return tickets.major_top_attendees(studs, regs)
+
+
+def cancellation_rate_by_organizer(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return tickets.cancellation_rate_by_organizer(regs, events)
+
+
+def top_events_by_registrations(spark: SparkSession, root: str) -> DataFrame:
+    events, regs = _t(spark, root, "campus_event", "registration")
+    return tickets.top_events_by_registrations(events, regs)
+
+
+# ---------------------------------------------------------------- venues and equipment
+def venue_double_booking(spark: SparkSession, root: str) -> DataFrame:
+    (events,) = _t(spark, root, "campus_event")
+    return venues.venue_double_booking(events)
+
+
+def peak_concurrent_events(spark: SparkSession, root: str) -> DataFrame:
+    (events,) = _t(spark, root, "campus_event")
+    return venues.peak_concurrent_events(events)
+
+
+def equipment_overallocation(spark: SparkSession, root: str) -> DataFrame:
+    ee, eq, events = _t(spark, root, "event_equipment", "equipment", "campus_event")
+    return venues.equipment_overallocation(ee, eq, events)
+
+
+def equipment_demand_by_item(spark: SparkSession, root: str) -> DataFrame:
+    ee, eq = _t(spark, root, "event_equipment", "equipment")
+    return venues.equipment_demand_by_item(ee, eq)
+
+
+# ---------------------------------------------------------------- students
+def student_participation_summary(spark: SparkSession, root: str) -> DataFrame:
+    studs, regs, fb, vol = _t(spark, root, "student", "registration", "feedback",
+                              "event_volunteer")
+    return students.student_participation_summary(studs, regs, fb, vol)
+
+
+def inactive_students(spark: SparkSession, root: str) -> DataFrame:
+    studs, regs, fb, sv, vol = _t(spark, root, "student", "registration", "feedback",
+                                  "survey_response", "event_volunteer")
+    return students.inactive_students(studs, regs, fb, sv, vol)
+
+
+def duplicate_student_emails(spark: SparkSession, root: str) -> DataFrame:
+    (studs,) = _t(spark, root, "student")
+    return students.duplicate_student_emails(studs)
+
+
+def volunteer_hours_by_student(spark: SparkSession, root: str) -> DataFrame:
+    vol, studs = _t(spark, root, "event_volunteer", "student")
+    return students.volunteer_hours_by_student(vol, studs)
+
+
+def volunteer_attendee_overlap(spark: SparkSession, root: str) -> DataFrame:
+    vol, regs = _t(spark, root, "event_volunteer", "registration")
+    return students.volunteer_attendee_overlap(vol, regs)
+
+
+# ---------------------------------------------------------------- feedback and ratings
+def feedback_without_registration(spark: SparkSession, root: str) -> DataFrame:
+    fb, regs = _t(spark, root, "feedback", "registration")
+    return ratings.feedback_without_registration(fb, regs)
+
+
+def feedback_coverage(spark: SparkSession, root: str) -> DataFrame:
+    regs, fb = _t(spark, root, "registration", "feedback")
+    return ratings.feedback_coverage(regs, fb)
+
+
+def rating_distribution_by_category(spark: SparkSession, root: str) -> DataFrame:
+    fb, events = _t(spark, root, "feedback", "campus_event")
+    return ratings.rating_distribution_by_category(fb, events)
+
+
+def organizer_rating_trend(spark: SparkSession, root: str) -> DataFrame:
+    fb, events = _t(spark, root, "feedback", "campus_event")
+    return ratings.organizer_rating_trend(fb, events)
+
+
+def organizer_ranking(spark: SparkSession, root: str) -> DataFrame:
+    events, fb, orgs = _t(spark, root, "campus_event", "feedback", "organizer")
+    return ratings.organizer_ranking(events, fb, orgs)
+
+
+def category_ranking(spark: SparkSession, root: str) -> DataFrame:
+    events, cats, regs, fb = _t(spark, root, "campus_event", "event_category", "registration",
+                                "feedback")
+    return ratings.category_ranking(events, cats, regs, fb)
+
+
+def comment_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    (fb,) = _t(spark, root, "feedback")
+    return ratings.comment_word_counts(fb)
+
+
+def sample_feedback_by_event(spark: SparkSession, root: str, fraction: float = 0.1,
+                             seed: int = 17) -> DataFrame:
+    (fb,) = _t(spark, root, "feedback")
+    return ratings.sample_feedback_by_event(fb, fraction, seed)
+
+
+# ---------------------------------------------------------------- surveys
+def survey_answers_flat(spark: SparkSession, root: str) -> DataFrame:
+    (sv,) = _t(spark, root, "survey_response")
+    return surveys.survey_answers_flat(sv)
+
+
+def survey_answer_counts(spark: SparkSession, root: str) -> DataFrame:
+    (sv,) = _t(spark, root, "survey_response")
+    return surveys.survey_answer_counts(sv)
+
+
+def survey_invalid_answers(spark: SparkSession, root: str) -> DataFrame:
+    (sv,) = _t(spark, root, "survey_response")
+    return surveys.survey_invalid_answers(sv)

@@ -81,3 +81,25 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     final = Window.partitionBy(*group_cols).orderBy(*order)
     return (survivors.withColumn(position, F.row_number().over(final))
             .filter(F.col(position) <= k))
+
+
+def running_position(df: DataFrame, group_cols: list[str], coarse: Column, order: list[Column],
+                     name: str) -> DataFrame:
+    """Add ``name`` = 1-based position of each row within its group under ``order``.
+
+    ``coarse`` must never decrease along ``order`` (for example the month of a
+    timestamp that leads the order).  Rows are counted per (group, coarse
+    value); each group's earlier coarse values give an offset, and rows are
+    numbered only inside one (group, coarse value), so a group with a large
+    share of all rows is spread over many tasks.
+    """
+    tagged = df.withColumn("_coarse", coarse)
+    counts = tagged.groupBy(*group_cols, "_coarse").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_coarse").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(*group_cols, "_coarse",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*group_cols, "_coarse").orderBy(*order)
+    return (tagged.join(offsets, [*group_cols, "_coarse"])
+            .withColumn(name, (F.col("_before") + F.row_number().over(within)).cast("long"))
+            .drop("_coarse", "_before"))
