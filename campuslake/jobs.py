@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import model
 from campuslake.operators import keys
-from campuslake.plans import (computed, loading, quality, ratings, reports, students, surveys,
-                              tickets, venues)
+from campuslake.plans import (computed, graphs, loading, quality, ratings, reports, sketches,
+                              students, surveys, tickets, venues)
 from campuslake.session import fresh_folder
 from campuslake.sources.tables import read_table
 
@@ -317,3 +317,35 @@ def survey_answer_counts(spark: SparkSession, root: str) -> DataFrame:
 def survey_invalid_answers(spark: SparkSession, root: str) -> DataFrame:
     (sv,) = _t(spark, root, "survey_response")
     return surveys.survey_invalid_answers(sv)
+
+
+# ---------------------------------------------------------------- sketches
+def approx_distinct_attendees_by_organizer(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return sketches.approx_distinct_attendees_by_organizer(regs, events)
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    regs, events = _t(spark, root, "registration", "campus_event")
+    return sketches.approx_price_quantiles_by_category(regs, events)
+
+
+def approx_top_events(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return sketches.approx_top_events(regs)
+
+
+# ---------------------------------------------------------------- graphs
+def attendee_communities(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return graphs.attendee_communities(regs)
+
+
+def event_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return graphs.event_influence_rank(regs)
+
+
+def event_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    (regs,) = _t(spark, root, "registration")
+    return graphs.event_cooccurrence(regs)
