@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import model
 from campuslake.operators import keys
-from campuslake.plans import (computed, graphs, loading, quality, ratings, reports, sketches,
-                              students, surveys, tickets, venues)
+from campuslake.plans import (computed, graphs, loading, prediction, quality, ratings, reports,
+                              sketches, students, surveys, tickets, venues)
 from campuslake.session import fresh_folder
 from campuslake.sources.tables import read_table
 
@@ -349,3 +349,20 @@ def event_influence_rank(spark: SparkSession, root: str) -> DataFrame:
 def event_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     (regs,) = _t(spark, root, "registration")
     return graphs.event_cooccurrence(regs)
+
+
+# ---------------------------------------------------------------- prediction
+def attendance_prediction(spark: SparkSession, root: str) -> DataFrame:
+    regs, events, studs = _t(spark, root, "registration", "campus_event", "student")
+    return prediction.attendance_prediction(regs, events, studs)
+
+
+def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
+    fb, regs, events, studs = _t(spark, root, "feedback", "registration", "campus_event",
+                                 "student")
+    return prediction.rating_prediction(fb, regs, events, studs)
+
+
+def event_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    regs, fb, events = _t(spark, root, "registration", "feedback", "campus_event")
+    return prediction.event_recommendations(regs, fb, events)
