@@ -16,6 +16,7 @@ from campuslake.operators import keys
 from campuslake.plans import (computed, graphs, loading, prediction, quality, ratings, reports,
                               sketches, students, surveys, tickets, venues)
 from campuslake.session import fresh_folder
+from campuslake.streaming import jobs as streams
 from campuslake.sources.tables import read_table
 
 
@@ -366,3 +367,36 @@ def rating_prediction(spark: SparkSession, root: str) -> DataFrame:
 def event_recommendations(spark: SparkSession, root: str) -> DataFrame:
     regs, fb, events = _t(spark, root, "registration", "feedback", "campus_event")
     return prediction.event_recommendations(regs, fb, events)
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_folders(spark: SparkSession, out_root: str | None, name: str) -> streams.StreamFolders:
+    return streams.StreamFolders(out_root or fresh_folder(spark, name))
+
+
+def stream_registration_counts(spark: SparkSession, root: str,
+                               out_root: str | None = None) -> DataFrame:
+    """Live ticket counts per event, fed by the ticket files arriving at ``root``."""
+    tickets = streams.table_stream(spark, root, "registration", "registration.parquet")
+    return streams.registration_counts(spark, tickets, _stream_folders(spark, out_root, "counts"))
+
+
+def stream_daily_registrations(spark: SparkSession, root: str,
+                               out_root: str | None = None) -> DataFrame:
+    tickets = streams.table_stream(spark, root, "registration", "registration.parquet")
+    return streams.daily_registrations(spark, tickets, _stream_folders(spark, out_root, "daily"))
+
+
+def stream_event_ranking(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    events, organizers = _t(spark, root, "campus_event", "organizer")
+    fb = streams.table_stream(spark, root, "feedback", "feedback.parquet")
+    return streams.event_ranking(spark, fb, events, organizers,
+                                 _stream_folders(spark, out_root, "ranking"))
+
+
+def stream_ticket_validation(spark: SparkSession, root: str,
+                             out_root: str | None = None) -> DataFrame:
+    events, studs = _t(spark, root, "campus_event", "student")
+    tickets = streams.table_stream(spark, root, "registration", "registration.parquet")
+    return streams.ticket_validation(spark, tickets, events, studs,
+                                     _stream_folders(spark, out_root, "validation"))

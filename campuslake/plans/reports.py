@@ -33,10 +33,20 @@ def event_scores(events: DataFrame, feedback: DataFrame, organizers: DataFrame)
     the joins then see one row per event.  Event and organizer ids are unique,
     so this equals grouping the joined rows by event, title, organizer and name.
     """
-    per_event = feedback.groupBy("event_id").agg(
+    return scores_from_event_stats(rating_stats(feedback), events, organizers)
+
+
+def rating_stats(feedback: DataFrame) -> DataFrame:
+    """Per event: sum and count of non-null ratings and the number of feedback rows."""
+    return feedback.groupBy("event_id").agg(
         F.sum("rating").alias("_rating_sum"),
         F.count("rating").alias("_rated"),
         F.count(F.lit(1)).alias("TotalFeedbacks"))
+
+
+def scores_from_event_stats(per_event: DataFrame, events: DataFrame,
+                            organizers: DataFrame) -> DataFrame:
+    """Named, scored events from per-event rating statistics (see ``rating_stats``)."""
     named = (per_event
              .join(events.select("event_id", "title", "organizer_id"), "event_id")
              .join(organizers.select("organizer_id", F.col("name").alias("OrganizerName")),
@@ -51,7 +61,10 @@ def event_scores(events: DataFrame, feedback: DataFrame, organizers: DataFrame)
 
 def event_ranking(events: DataFrame, feedback: DataFrame, organizers: DataFrame) -> DataFrame:
     """Rank rated events by integer-truncated mean rating (RANK semantics, nulls last)."""
-    scored = event_scores(events, feedback, organizers)
+    return rank_scores(event_scores(events, feedback, organizers))
+
+
+def rank_scores(scored: DataFrame) -> DataFrame:
     return rank_by_score(scored, "AverageRating", "RateRank").select(*EVENT_RANKING_COLUMNS)
 
 
