@@ -43,6 +43,60 @@ def query_named_views(spark: SparkSession, root: str) -> DataFrame:
                                          registrations)
 
 
+def project_alias(spark: SparkSession, root: str) -> DataFrame:
+    """The profile's student columns, selected and renamed."""
+    (students,) = _t(spark, root, "student")
+    return reports.profile_students(students)
+
+
+def join_inner(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings joined to their event and the event's organizer (inner joins)."""
+    events, feedback, organizers = _t(spark, root, "campus_event", "feedback", "organizer")
+    return reports.rated_event_rows(events, feedback, organizers)
+
+
+def join_left(spark: SparkSession, root: str) -> DataFrame:
+    """Every student with their tickets; students without tickets kept, guests dropped."""
+    students, registrations = _t(spark, root, "student", "registration")
+    return reports.students_with_tickets(students, registrations).drop("_r_event")
+
+
+def join_left_chained(spark: SparkSession, root: str) -> DataFrame:
+    """Students' tickets with each ticket's event looked up through a possibly NULL key."""
+    students, registrations, events = _t(spark, root, "student", "registration", "campus_event")
+    return reports.with_ticket_events(reports.students_with_tickets(students, registrations),
+                                      events)
+
+
+def join_left_composite(spark: SparkSession, root: str) -> DataFrame:
+    """Students' tickets and events with the student's feedback matched on both keys."""
+    students, registrations, events, feedback = _t(
+        spark, root, "student", "registration", "campus_event", "feedback")
+    return reports.with_ticket_feedback(
+        reports.with_ticket_events(reports.students_with_tickets(students, registrations),
+                                   events), feedback)
+
+
+def group_by_multi_key(spark: SparkSession, root: str) -> DataFrame:
+    events, feedback, organizers = _t(spark, root, "campus_event", "feedback", "organizer")
+    return reports.grouped_by_event_and_organizer(events, feedback, organizers)
+
+
+def avg_integer(spark: SparkSession, root: str) -> DataFrame:
+    events, feedback = _t(spark, root, "campus_event", "feedback")
+    return reports.truncated_average_rating(events, feedback)
+
+
+def count_non_null(spark: SparkSession, root: str) -> DataFrame:
+    events, feedback = _t(spark, root, "campus_event", "feedback")
+    return reports.feedback_count(events, feedback)
+
+
+def rank_over_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    events, feedback = _t(spark, root, "campus_event", "feedback")
+    return reports.ranked_average_rating(events, feedback)
+
+
 def scan_table(spark: SparkSession, root: str, name: str = "campus_event") -> DataFrame:
     return read_table(spark, root, name)
 
@@ -68,6 +122,24 @@ def registrations_for_event(spark: SparkSession, root: str, event_id: int | None
     return computed.registrations_for_event(registrations, event_id)
 
 
+def filter_by_event(spark: SparkSession, root: str, event_id: int | None = 7) -> DataFrame:
+    """The ticket rows of one event."""
+    (registrations,) = _t(spark, root, "registration")
+    return computed.tickets_of_event(registrations, event_id)
+
+
+def count_filtered(spark: SparkSession, root: str, event_id: int | None = 7) -> DataFrame:
+    """One row with the number of tickets of one event, 0 when it has none."""
+    (registrations,) = _t(spark, root, "registration")
+    return computed.registrations_for_event(registrations, event_id)
+
+
+def null_to_default(spark: SparkSession, root: str) -> DataFrame:
+    """Per-event ticket counts where a missing count becomes 0 rather than NULL."""
+    events, registrations = _t(spark, root, "campus_event", "registration")
+    return computed.total_registrations(events, registrations)
+
+
 def sql_udf_total_registrations(spark: SparkSession, root: str) -> DataFrame:
     events, registrations = _t(spark, root, "campus_event", "registration")
     return computed.ticket_counts_by_sql_function(spark, events, registrations)

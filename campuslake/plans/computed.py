@@ -54,12 +54,17 @@ def with_computed_columns(events: DataFrame, registrations: DataFrame) -> DataFr
                         if c not in events.columns])
 
 
+def tickets_of_event(registrations: DataFrame, event_id: int | None) -> DataFrame:
+    """The ticket rows of one event (a pushed-down equality filter)."""
+    return registrations.filter(F.col("event_id") == F.lit(event_id).cast("long"))
+
+
 def registrations_for_event(registrations: DataFrame, event_id: int | None) -> DataFrame:
     """Exactly one row: the event id and its number of ticket rows (0 when none).
 
     The equality filter reaches the Parquet scan as a pushed filter.
     """
-    matching = registrations.filter(F.col("event_id") == F.lit(event_id).cast("long"))
+    matching = tickets_of_event(registrations, event_id)
     return matching.agg(F.count(F.lit(1)).alias("registration_count")).select(
         F.lit(event_id).cast("long").alias("event_id"), "registration_count")
 
@@ -115,3 +120,5 @@ REGISTRATIONS_FOR_EVENT_7_SQL = """
 SELECT CAST(7 AS BIGINT) AS event_id, CAST(count(*) AS BIGINT) AS registration_count
 FROM registration WHERE event_id = 7
 """
+
+TICKETS_OF_EVENT_7_SQL = "SELECT * FROM registration WHERE event_id = 7"

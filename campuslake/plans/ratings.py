@@ -21,7 +21,9 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def valid_feedback(feedback: DataFrame) -> DataFrame:
-    return feedback.dropDuplicates(["feedback_id"]).filter(F.col("rating").between(1, 5))
+    """Valid ratings once per feedback_id (re-sent rows are identical)."""
+    return (feedback.select("feedback_id", "event_id", "student_id", "rating").distinct()
+            .filter(F.col("rating").between(1, 5)))
 
 
 def feedback_without_registration(feedback: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def feedback_without_registration(feedback: DataFrame, registrations: DataFrame)
 
 
 def feedback_coverage(registrations: DataFrame, feedback: DataFrame) -> DataFrame:
-    attendees = (distinct_tickets(registrations)
+    attendees = (distinct_tickets(registrations, "student_id", "event_id", "ticket_status")
                  .filter(F.col("student_id").isNotNull() & status_is("ticket_status", "Attended"))
                  .select("event_id", "student_id").distinct())
     raters = (feedback.filter(F.col("rating").between(1, 5))
@@ -99,7 +101,7 @@ def organizer_ranking(events: DataFrame, feedback: DataFrame, organizers: DataFr
 
 def category_ranking(events: DataFrame, categories: DataFrame, registrations: DataFrame,
                      feedback: DataFrame) -> DataFrame:
-    tickets = distinct_tickets(registrations).groupBy("event_id").agg(
+    tickets = distinct_tickets(registrations, "event_id").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("_tickets"))
     per_event = (events.select("event_id", "category_id")
                  .join(tickets, "event_id", "left").join(_rated_events(feedback), "event_id", "left"))

@@ -35,7 +35,7 @@ def approx_distinct_attendees_by_organizer(registrations: DataFrame,
 
 
 def approx_price_quantiles_by_category(registrations: DataFrame, events: DataFrame) -> DataFrame:
-    priced = (distinct_tickets(registrations)
+    priced = (distinct_tickets(registrations, "event_id", "price")
               .filter(F.col("price").isNotNull() & (F.col("price") >= 0))
               .select("event_id", "price")
               .join(events.select("event_id", "category_id"), "event_id"))

@@ -20,7 +20,8 @@ HOURS_LIMIT = 999.995
 def student_participation_summary(students: DataFrame, registrations: DataFrame,
                                   feedback: DataFrame, volunteers: DataFrame) -> DataFrame:
     paid = status_is("ticket_status", "Confirmed", "Attended") & (F.col("price") >= 0)
-    per_pair = (distinct_tickets(registrations).filter(F.col("student_id").isNotNull())
+    per_pair = (distinct_tickets(registrations, "student_id", "event_id", "ticket_status", "price")
+                .filter(F.col("student_id").isNotNull())
                 .groupBy("student_id", "event_id").agg(
                     F.count(F.lit(1)).alias("_tickets"),
                     F.count_if(status_is("ticket_status", "Attended")).alias("_attended"),

@@ -3,7 +3,8 @@
 Conventions shared by these jobs:
 
 * A ticket counts once per ``registration_id``: re-sent rows are identical,
-  so ``distinct_tickets`` removes them with a map-side combined aggregate.
+  so ``distinct_tickets`` removes them with a map-side combined ``distinct``
+  over just the columns a job needs.
 * Ticket status compares ignoring case and trailing spaces.
 * An event has taken place when it starts before the day the ticket states
   reflect (``STATES_AS_OF``).
@@ -24,12 +25,20 @@ from campuslake.functions.columns import (STATES_AS_OF, is_past_event, normalize
 from campuslake.operators.ranking import running_position, top_k_per_group
 
 
-def distinct_tickets(registrations: DataFrame) -> DataFrame:
-    return registrations.dropDuplicates(["registration_id"])
+def distinct_tickets(registrations: DataFrame, *columns: str) -> DataFrame:
+    """One row per ticket, with ``registration_id`` and the given columns (all by default).
+
+    Re-sent rows are identical in every column, so a plain ``distinct`` over the
+    needed columns removes them; it groups in Spark's hash aggregate with
+    map-side combining, unlike a keep-first deduplication over text columns.
+    """
+    cols = ["registration_id", *[c for c in columns if c != "registration_id"]] if columns \
+        else registrations.columns
+    return registrations.select(*cols).distinct()
 
 
 def event_revenue(registrations: DataFrame, events: DataFrame) -> DataFrame:
-    paid = distinct_tickets(registrations).filter(
+    paid = distinct_tickets(registrations, "event_id", "ticket_status", "price").filter(
         status_is("ticket_status", "Confirmed", "Attended")
         & F.col("price").isNotNull() & (F.col("price") >= 0))
     per_event = paid.groupBy("event_id").agg(
@@ -40,7 +49,7 @@ def event_revenue(registrations: DataFrame, events: DataFrame) -> DataFrame:
 
 def attendance_rate_by_event(registrations: DataFrame, events: DataFrame,
                              as_of: dt.date = STATES_AS_OF) -> DataFrame:
-    per_event = (distinct_tickets(registrations)
+    per_event = (distinct_tickets(registrations, "event_id", "ticket_status")
                  .filter(status_is("ticket_status", "Attended", "Confirmed"))
                  .groupBy("event_id").agg(
                      F.count_if(status_is("ticket_status", "Attended")).alias("attended"),
@@ -53,7 +62,7 @@ def attendance_rate_by_event(registrations: DataFrame, events: DataFrame,
 
 def no_show_students(registrations: DataFrame, events: DataFrame, students: DataFrame,
                      as_of: dt.date = STATES_AS_OF) -> DataFrame:
-    per_pair = (distinct_tickets(registrations)
+    per_pair = (distinct_tickets(registrations, "student_id", "event_id", "ticket_status")
                 .filter(F.col("student_id").isNotNull()
                         & status_is("ticket_status", "Attended", "Confirmed"))
                 .groupBy("student_id", "event_id").agg(
@@ -70,7 +79,7 @@ def no_show_students(registrations: DataFrame, events: DataFrame, students: Data
 
 
 def venue_utilization(events: DataFrame, venues: DataFrame, registrations: DataFrame) -> DataFrame:
-    active = (distinct_tickets(registrations)
+    active = (distinct_tickets(registrations, "event_id", "ticket_status")
               .filter(status_is("ticket_status", "Pending", "Confirmed", "Attended"))
               .groupBy("event_id").agg(F.count(F.lit(1)).alias("active_tickets")))
     sized = (events.select("event_id", "venue_id")
@@ -83,7 +92,8 @@ def venue_utilization(events: DataFrame, venues: DataFrame, registrations: DataF
 
 
 def repeat_registrations(registrations: DataFrame) -> DataFrame:
-    return (distinct_tickets(registrations.filter(F.col("student_id").isNotNull()))
+    return (distinct_tickets(registrations.filter(F.col("student_id").isNotNull()),
+                             "event_id", "student_id")
             .groupBy("event_id", "student_id").agg(
                 F.count(F.lit(1)).alias("tickets"),
                 F.min("registration_id").alias("first_registration_id"),
@@ -92,14 +102,15 @@ def repeat_registrations(registrations: DataFrame) -> DataFrame:
 
 
 def guest_share_by_event(registrations: DataFrame) -> DataFrame:
-    return (distinct_tickets(registrations).groupBy("event_id").agg(
+    return (distinct_tickets(registrations, "event_id", "student_id").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("student_id").isNull()).alias("guest_tickets"))
         .withColumn("guest_share", F.col("guest_tickets") / F.col("tickets")))
 
 
 def guest_contacts(registrations: DataFrame) -> DataFrame:
-    guests = (distinct_tickets(registrations)
+    guests = (distinct_tickets(registrations, "student_id", "external_email", "external_name",
+                               "event_id", "registration_date")
               .filter(F.col("student_id").isNull() & F.col("external_email").isNotNull())
               .withColumn("email", normalized_email("external_email"))
               .filter(F.col("email").contains("@")))
@@ -118,8 +129,8 @@ def registration_lead_time(registrations: DataFrame, events: DataFrame) -> DataF
     lead days): the median is read from that histogram, whose size is bounded
     by the number of distinct lead times, not by the number of tickets.
     """
-    per_day = distinct_tickets(registrations).groupBy("event_id", "registration_date").agg(
-        F.count(F.lit(1)).alias("_n"))
+    per_day = (distinct_tickets(registrations, "event_id", "registration_date")
+               .groupBy("event_id", "registration_date").agg(F.count(F.lit(1)).alias("_n")))
     dated = per_day.join(events.select("event_id", "category_id",
                                        F.to_date("scheduled_start").alias("_day")), "event_id")
     hist = (dated.withColumn("_lead", F.datediff("_day", "registration_date"))
@@ -141,7 +152,7 @@ def registration_lead_time(registrations: DataFrame, events: DataFrame) -> DataF
 
 
 def monthly_registration_trend(registrations: DataFrame) -> DataFrame:
-    monthly = (distinct_tickets(registrations)
+    monthly = (distinct_tickets(registrations, "registration_date", "student_id")
                .withColumn("month", F.trunc("registration_date", "month"))
                .groupBy("month").agg(F.count(F.lit(1)).alias("tickets"),
                                      F.count_distinct("student_id").alias("students")))
@@ -151,7 +162,7 @@ def monthly_registration_trend(registrations: DataFrame) -> DataFrame:
 
 
 def student_running_attendance(registrations: DataFrame, events: DataFrame) -> DataFrame:
-    attended = (distinct_tickets(registrations)
+    attended = (distinct_tickets(registrations, "student_id", "event_id", "ticket_status")
                 .filter(F.col("student_id").isNotNull() & status_is("ticket_status", "Attended"))
                 .select("registration_id", "student_id", "event_id")
                 .join(events.select("event_id", "scheduled_start"), "event_id"))
@@ -164,7 +175,7 @@ def student_running_attendance(registrations: DataFrame, events: DataFrame) -> D
 
 
 def major_top_attendees(students: DataFrame, registrations: DataFrame, k: int = 3) -> DataFrame:
-    pairs = (distinct_tickets(registrations)
+    pairs = (distinct_tickets(registrations, "student_id", "event_id", "ticket_status")
              .filter(F.col("student_id").isNotNull() & status_is("ticket_status", "Attended"))
              .select("student_id", "event_id").distinct())
     counts = pairs.groupBy("student_id").agg(F.count(F.lit(1)).alias("attended_events"))
@@ -176,7 +187,7 @@ def major_top_attendees(students: DataFrame, registrations: DataFrame, k: int =
 
 
 def cancellation_rate_by_organizer(registrations: DataFrame, events: DataFrame) -> DataFrame:
-    per_event = distinct_tickets(registrations).groupBy("event_id").agg(
+    per_event = distinct_tickets(registrations, "event_id", "ticket_status").groupBy("event_id").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(status_is("ticket_status", "Cancelled")).alias("cancelled"))
     per_org = (per_event.join(events.select("event_id", "organizer_id"), "event_id")
@@ -192,7 +203,7 @@ def top_events_by_registrations(events: DataFrame, registrations: DataFrame,
     ``orderBy().limit(k)`` is a distributed top-k: each partition keeps its
     own k best rows and only those are merged.
     """
-    per_event = (distinct_tickets(registrations).groupBy("event_id")
+    per_event = (distinct_tickets(registrations, "event_id").groupBy("event_id")
                  .agg(F.count(F.lit(1)).alias("tickets"))
                  .join(events.select("event_id"), "event_id", "left_semi"))
     top = per_event.orderBy(F.desc("tickets"), F.asc("event_id")).limit(k)
