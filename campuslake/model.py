@@ -185,19 +185,48 @@ EVENT_EQUIPMENT = Table(
                   ForeignKey("equipment_id", "equipment", "equipment_id")),
     ranges=(Range("quantity_assigned", 0, exclusive_minimum=True),))
 
+# Staff: coordinators and their assignments to events.  Declared like the
+# others, but delivered separately, so jobs over "all tables" cover the
+# eleven above and take these two only when they are given.
+COORDINATOR = Table(
+    "coordinator",
+    (_c("coordinator_id", "bigint", True), _c("name", "string", True, max_chars=100),
+     _c("email", "string", True, max_bytes=100), _c("department", "string", max_chars=100),
+     _c("role_title", "string", max_chars=100), _c("phone", "string", max_bytes=20)),
+    key=("coordinator_id",), level=0)
+
+EVENT_COORDINATOR = Table(
+    "event_coordinator",
+    (_c("event_id", "bigint", True), _c("coordinator_id", "bigint", True),
+     _c("role_description", "string", max_chars=200)),
+    key=("event_id", "coordinator_id"), level=2,
+    foreign_keys=(ForeignKey("event_id", "campus_event", "event_id"),
+                  ForeignKey("coordinator_id", "coordinator", "coordinator_id")))
+
 # Load order: lookups and students, then events, then everything that refers to events.
 TABLES: dict[str, Table] = {t.name: t for t in (
     EVENT_CATEGORY, VENUE, EQUIPMENT, ORGANIZER, STUDENT, CAMPUS_EVENT,
     REGISTRATION, FEEDBACK, SURVEY_RESPONSE, EVENT_VOLUNTEER, EVENT_EQUIPMENT)}
 
+STAFF_TABLES: dict[str, Table] = {t.name: t for t in (COORDINATOR, EVENT_COORDINATOR)}
+
+ALL_TABLES: dict[str, Table] = {**TABLES, **STAFF_TABLES}
+
 LOAD_ORDER: list[str] = sorted(TABLES, key=lambda n: TABLES[n].level)
 
 
+def load_order(names) -> list[str]:
+    """The given declared tables, parents before children (ties in declaration order)."""
+    order = list(ALL_TABLES)
+    return sorted((n for n in order if n in set(names)),
+                  key=lambda n: (ALL_TABLES[n].level, order.index(n)))
+
+
 def table(name: str) -> Table:
     try:
-        return TABLES[name]
+        return ALL_TABLES[name]
     except KeyError:
-        raise KeyError(f"unknown table {name!r}; known: {', '.join(TABLES)}") from None
+        raise KeyError(f"unknown table {name!r}; known: {', '.join(ALL_TABLES)}") from None
 
 
 def rule_name(kind: str, columns: tuple[str, ...] | list[str] | str) -> str:

@@ -128,6 +128,11 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
+def _empty(spark: SparkSession, name: str) -> DataFrame:
+    """A declared table with no rows: the parent of a child whose parent batch is absent."""
+    return spark.createDataFrame([], declared_schema(name))
+
+
 def _log_path(out_root: str, name: str) -> str:
     return f"{out_root.rstrip('/')}/{LOG_FOLDER}/{name}"
 
@@ -156,14 +161,15 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
 
     results = []
     written: dict[str, DataFrame] = {}
-    for name in model.LOAD_ORDER:
+    for name in model.load_order(batches):
         if name == stop_before:
             break
         path = table_path(out_root, name)
         done = _completed(spark, out_root, name, run_id) if resume else None
         if done is None:
             batch = batches[name].select(*model.table(name).column_names)
-            parents = {p: written[p] for p in quality.PARENTS_OF.get(name, [])}
+            parents = {p: written.get(p, _empty(spark, p))
+                       for p in quality.PARENTS_OF.get(name, [])}
             bad = quality.violations({name: batch}, parents=parents)
             rows_read, violations = batch.count(), bad.count()
             accepted = violations == 0
@@ -184,7 +190,7 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
 
 def full_refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
                  stop_before: str | None = None) -> DataFrame:
-    """Rebuild every table under ``out_root`` from its raw batch, parents first.
+    """Rebuild every given table under ``out_root`` from its raw batch, parents first.
 
     Each batch is checked with every declared rule; references are checked
     against the parent rows written in this same refresh, so a rejected parent

@@ -148,7 +148,12 @@ def reference_violations(df: DataFrame, spec: model.Table, parents: dict[str, Da
         wanted = "optional_foreign_key" if fk.optional else "foreign_key"
         if wanted not in kinds:
             continue
-        bad = orphans(df, fk.column, parents[fk.parent], fk.parent_key)
+        parent = parents.get(fk.parent)
+        if parent is None:
+            # no parent rows were given: every non-null reference is an orphan
+            parent = df.sparkSession.createDataFrame(
+                [], f"{fk.parent_key} {model.table(fk.parent).column(fk.parent_key).dtype}")
+        bad = orphans(df, fk.column, parent, fk.parent_key)
         out.append(_as_violations(bad, spec, model.rule_name("foreign_key", fk.column)))
     return out
 
@@ -163,7 +168,7 @@ def violations(tables: dict[str, DataFrame], kinds=ALL_KINDS,
     """
     parents = tables if parents is None else parents
     parts: list[DataFrame] = []
-    for name in names or [n for n in model.LOAD_ORDER if n in tables]:
+    for name in model.load_order(names or tables):
         spec, df = model.table(name), tables[name]
         rows = row_violations(df, spec, [k for k in kinds if k in ROW_KINDS])
         if rows is not None:
@@ -212,6 +217,7 @@ PARENTS_OF = {
     "survey_response": ["campus_event", "student"],
     "event_volunteer": ["campus_event", "student"],
     "event_equipment": ["campus_event", "equipment"],
+    "event_coordinator": ["campus_event", "coordinator"],
 }
 
 
@@ -286,7 +292,7 @@ def _sql_row_rules(spec: model.Table, kinds) -> list[tuple[str, str]]:
 def check_sql(kinds, names) -> str:
     """A UNION (set semantics) of one SELECT per rule of the given kinds and tables."""
     selects = []
-    for name in [n for n in model.LOAD_ORDER if n in names]:
+    for name in model.load_order(names):
         spec = model.table(name)
         for rule, cond in _sql_row_rules(spec, kinds):
             selects.append(f"SELECT '{name}' AS table_name, '{rule}' AS rule, "

@@ -92,3 +92,27 @@ def test_rule_names_cover_every_declared_rule():
         names |= {r for r, _ in quality.row_rules(spec)}
     assert "time_order:scheduled_start+scheduled_end" in names
     assert "type_bounds:price" in names and "length:external_email" in names
+
+
+def test_staff_tables_are_validated_and_loaded(spark, scratch):
+    from campuslake.plans import loading
+    ts = dt.datetime.fromisoformat
+    staff = {
+        "coordinator": _one(spark, "coordinator", [
+            (1, "Dana", "d@x", None, None, "555-0100"), (2, "Eli", "e@x", None, None,
+                                                          "5" * 21)]),
+        "event_coordinator": _one(spark, "event_coordinator", [(1, 1, "lead"), (1, 3, None)]),
+        "campus_event": _one(spark, "campus_event", [
+            (1, "A", None, 1, 1, 1, ts("2024-01-01 10:00"), ts("2024-01-01 11:00"))]),
+    }
+    got = _rules(quality.violations(staff))
+    assert got == {("length:phone", "2"), ("foreign_key:coordinator_id", "1:3"),
+                   ("foreign_key:category_id", "1"), ("foreign_key:venue_id", "1"),
+                   ("foreign_key:organizer_id", "1")}
+    batches = {**staff,
+               "coordinator": _one(spark, "coordinator", [(1, "Dana", "d@x", None, None, None)])}
+    out = {r.table_name: r for r in loading.full_refresh(spark, batches, scratch).collect()}
+    assert list(out) == ["coordinator", "campus_event", "event_coordinator"]
+    assert out["coordinator"].written and not out["event_coordinator"].written
+    # the event's category, venue and organizer batches were not given: its references fail
+    assert out["campus_event"].violations == 3
