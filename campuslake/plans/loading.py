@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -159,32 +160,44 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
         run_id = uuid.uuid4().hex
         spark.createDataFrame([(run_id,)], "run_id string").write.mode("overwrite").parquet(run_path)
 
-    results = []
+    names = model.load_order(batches)
+    if stop_before in names:
+        names = names[:names.index(stop_before)]
+    done: dict[str, dict] = {}
     written: dict[str, DataFrame] = {}
-    for name in model.load_order(batches):
-        if name == stop_before:
-            break
-        path = table_path(out_root, name)
-        done = _completed(spark, out_root, name, run_id) if resume else None
-        if done is None:
-            batch = batches[name].select(*model.table(name).column_names)
-            parents = {p: written.get(p, _empty(spark, p))
-                       for p in quality.PARENTS_OF.get(name, [])}
-            bad = quality.violations({name: batch}, parents=parents)
-            rows_read, violations = batch.count(), bad.count()
-            accepted = violations == 0
-            out = batch if accepted else spark.createDataFrame([], batch.schema)
-            out.write.mode("overwrite").parquet(path)
-            done = {"table_name": name, "rows_read": rows_read, "violations": violations,
-                    "written": accepted, "rows_written": rows_read if accepted else 0}
-            spark.createDataFrame(
-                [(run_id, name, rows_read, violations, accepted, done["rows_written"])],
-                "run_id string, " + REFRESH_COLUMNS,
-            ).write.mode("overwrite").parquet(_log_path(out_root, name))
-        written[name] = spark.read.schema(batches[name].select(
-            *model.table(name).column_names).schema).parquet(path)
-        results.append((done["table_name"], done["rows_read"], done["violations"],
-                        done["written"], done["rows_written"]))
+
+    def load_one(name: str) -> dict:
+        if resume:
+            logged = _completed(spark, out_root, name, run_id)
+            if logged is not None:
+                return {k: logged[k] for k in ("table_name", "rows_read", "violations",
+                                               "written", "rows_written")}
+        batch = batches[name].select(*model.table(name).column_names)
+        parents = {p: written.get(p, _empty(spark, p)) for p in quality.PARENTS_OF.get(name, [])}
+        bad = quality.violations({name: batch}, parents=parents)
+        rows_read, violations = batch.count(), bad.count()
+        accepted = violations == 0
+        out = batch if accepted else spark.createDataFrame([], batch.schema)
+        out.write.mode("overwrite").parquet(table_path(out_root, name))
+        row = {"table_name": name, "rows_read": rows_read, "violations": violations,
+               "written": accepted, "rows_written": rows_read if accepted else 0}
+        spark.createDataFrame(
+            [(run_id, name, rows_read, violations, accepted, row["rows_written"])],
+            "run_id string, " + REFRESH_COLUMNS,
+        ).write.mode("overwrite").parquet(_log_path(out_root, name))
+        return row
+
+    # tables of one level do not refer to each other: their jobs run side by side
+    for level in sorted({model.table(n).level for n in names}):
+        current = [n for n in names if model.table(n).level == level]
+        with ThreadPoolExecutor(max_workers=len(current)) as pool:
+            for name, row in zip(current, pool.map(load_one, current)):
+                done[name] = row
+        for name in current:
+            written[name] = spark.read.schema(batches[name].select(
+                *model.table(name).column_names).schema).parquet(table_path(out_root, name))
+    results = [tuple(done[n][k] for k in ("table_name", "rows_read", "violations", "written",
+                                           "rows_written")) for n in names]
     return spark.createDataFrame(results, REFRESH_COLUMNS)
 
 
