@@ -42,23 +42,30 @@ def survey_answer_counts(surveys: DataFrame) -> DataFrame:
                     (F.col("responses") / F.col("_answered")).alias("share")))
 
 
-def _field_kind(question: str) -> Column:
+def _field_kind(parsed: Column, question: str) -> Column:
     """JSON type of a field as Spark's variant reader sees it ('STRING', 'VOID', ...)."""
-    return F.expr(f"schema_of_variant(variant_get(try_parse_json(answers), '$.{question}'))")
+    return F.schema_of_variant(F.variant_get(parsed, f"$.{question}", "variant"))
 
 
 def survey_invalid_answers(surveys: DataFrame) -> DataFrame:
-    keys = _keys()
+    """Responses whose answers are not a four-question object of strings, with the first reason.
+
+    The answer text is parsed once per row into a variant; the four field
+    checks read that value.
+    """
+    parsed = surveys.select("survey_id", "answers", _keys().alias("_keys"),
+                            F.try_parse_json("answers").alias("_v"))
+    keys, v = F.col("_keys"), F.col("_v")
     missing = F.lit(False)
     not_string = F.lit(False)
     for q in QUESTIONS:
         missing = missing | ~F.array_contains(keys, q)
-        not_string = not_string | F.coalesce(_field_kind(q) != F.lit("STRING"), F.lit(True))
+        not_string = not_string | F.coalesce(_field_kind(v, q) != F.lit("STRING"), F.lit(True))
     reason = (F.when(F.col("answers").isNull(), F.lit("null"))
               .when(keys.isNull(), F.lit("not_json"))
               .when(missing, F.lit("missing_field"))
               .when(not_string, F.lit("not_string")))
-    return (surveys.select("survey_id", reason.alias("reason"))
+    return (parsed.select("survey_id", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 
