@@ -94,3 +94,24 @@ def test_validation_quarantines_bad_tickets(spark, sf0001, scratch):
     assert clean.select("registration_id").distinct().count() + \
         got.select("registration_id").distinct().count() == \
         regs.select("registration_id").distinct().count()
+
+
+def test_validation_restart_has_no_loss_or_repeats(spark, sf0001, scratch):
+    regs = read_table(spark, sf0001, "registration")
+    events = read_table(spark, sf0001, "campus_event")
+    studs = read_table(spark, sf0001, "student")
+    src = f"{scratch}/src"
+    first = F.col("registration_id") % 2 == 0
+    regs.filter(first).coalesce(1).write.parquet(src)
+    folders = streams.StreamFolders(f"{scratch}/run")
+    streams.ticket_validation(spark, _stream(spark, src, "registration", 1), events, studs, folders)
+    regs.filter(~first).coalesce(1).write.mode("append").parquet(src)
+    got = streams.ticket_validation(spark, _stream(spark, src, "registration", 1), events, studs,
+                                    folders)
+    want = streams.ticket_violations(regs, events, studs)
+    assert sorted(got.collect()) == sorted(want.collect())
+    clean = spark.read.parquet(folders.output("clean")).drop("batch_id")
+    expected_clean = regs.filter(F.col("registration_id").isNotNull()).join(
+        want.select("registration_id"), "registration_id", "left_anti")
+    assert clean.exceptAll(expected_clean).count() == 0
+    assert expected_clean.exceptAll(clean).count() == 0
