@@ -120,3 +120,23 @@ def test_existing_computed_column_is_kept(spark):
     assert out.columns.count("duration_minutes") == 1
     assert {r.event_id: (r.duration_minutes, r.total_registrations) for r in out.collect()} == \
         {1: (-1, 1), 2: (-1, 0)}
+
+
+def test_scan_refuses_a_file_with_other_types(spark, scratch):
+    from campuslake.sources.tables import SchemaMismatch, read_table
+    # event ids stored as 32-bit integers, not the declared 64-bit ids
+    spark.createDataFrame([(1, "A", None, 1, 1, 1, dt.datetime(2024, 1, 1), None)],
+                          "event_id int, title string, description string, category_id bigint, "
+                          "venue_id bigint, organizer_id bigint, scheduled_start timestamp_ntz, "
+                          "scheduled_end timestamp_ntz") \
+        .write.parquet(f"{scratch}/campus_event.parquet")
+    with pytest.raises(SchemaMismatch, match="event_id is int"):
+        read_table(spark, scratch, "campus_event")
+
+
+def test_scan_keeps_declared_order_and_repeats(spark, scratch):
+    from campuslake.sources.tables import read_table
+    df = _events(spark, 2)
+    df.unionByName(df).select(*reversed(df.columns)).write.parquet(f"{scratch}/campus_event.parquet")
+    out = read_table(spark, scratch, "campus_event")
+    assert out.columns == df.columns and out.count() == 4
