@@ -16,7 +16,16 @@ CHECK_JOBS = [(name, getattr(jobs, name)) for name in quality.CHECKS]
 
 @pytest.mark.parametrize("name,job", CHECK_JOBS)
 def test_check_matches_sql(spark, sf001, name, job):
-    assert_same(job(spark, sf001), sf001, quality.CHECK_SQL[name])
+    found = assert_same(job(spark, sf001), sf001, quality.CHECK_SQL[name])
+    # the tables break every rule on purpose; an empty match would prove nothing
+    assert found > 0 or name == "check_type_bounds"
+
+
+def test_type_bounds_on_the_larger_tables(spark, data_dir):
+    import os
+    root = os.path.join(data_dir, "sf0.1")
+    assert assert_same(jobs.check_type_bounds(spark, root), root,
+                       quality.CHECK_SQL["check_type_bounds"]) > 0
 
 
 @pytest.mark.parametrize("name,job", CHECK_JOBS)
