@@ -329,6 +329,12 @@ def top_events_by_registrations(spark: SparkSession, root: str) -> DataFrame:
     return tickets.top_events_by_registrations(events, regs)
 
 
+def ticket_status_mix_by_event(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tickets per event by status (pending, confirmed, attended, cancelled, other)."""
+    (regs,) = _t(spark, root, "registration")
+    return tickets.ticket_status_mix_by_event(regs)
+
+
 # ---------------------------------------------------------------- venues and equipment
 def venue_double_booking(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of events overlapping in time at the same venue."""
@@ -425,6 +431,13 @@ def category_ranking(spark: SparkSession, root: str) -> DataFrame:
     return ratings.category_ranking(events, cats, regs, fb)
 
 
+def organizer_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Events, categories, tickets, attended share and mean rating per organizer."""
+    orgs, events, regs, fb = _t(spark, root, "organizer", "campus_event", "registration",
+                                "feedback")
+    return ratings.organizer_portfolio(orgs, events, regs, fb)
+
+
 def comment_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word frequencies across feedback comments."""
     (fb,) = _t(spark, root, "feedback")
@@ -457,6 +470,12 @@ def survey_invalid_answers(spark: SparkSession, root: str) -> DataFrame:
     return surveys.survey_invalid_answers(sv)
 
 
+def survey_response_rate_by_event(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each event's attendees who answered its survey."""
+    regs, sv = _t(spark, root, "registration", "survey_response")
+    return surveys.survey_response_rate_by_event(regs, sv)
+
+
 # ---------------------------------------------------------------- sketches
 def approx_distinct_attendees_by_organizer(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct students reached per organizer."""

@@ -119,6 +119,38 @@ def category_ranking(events: DataFrame, categories: DataFrame, registrations: Da
         .alias("mean_rating"))
 
 
+def organizer_portfolio(organizers: DataFrame, events: DataFrame, registrations: DataFrame,
+                        feedback: DataFrame) -> DataFrame:
+    """One summary row per organizer: events, categories, tickets, attendance and rating.
+
+    attended_share is attended tickets over all distinct tickets of the
+    organizer's events (NULL without tickets); mean_rating is the exact mean of
+    valid ratings (NULL without any).
+    """
+    per_event_tickets = (distinct_tickets(registrations, "event_id", "ticket_status")
+                         .groupBy("event_id").agg(
+                             F.count(F.lit(1)).alias("_tickets"),
+                             F.count_if(status_is("ticket_status", "Attended")).alias("_attended")))
+    per_event = (events.select("event_id", "organizer_id", "category_id")
+                 .join(per_event_tickets, "event_id", "left")
+                 .join(_rated_events(feedback), "event_id", "left"))
+    per_org = per_event.groupBy("organizer_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("category_id").alias("categories"),
+        F.sum("_tickets").alias("_t"), F.sum("_attended").alias("_a"),
+        F.sum("_ratings").alias("_r"), F.sum("_rating_sum").alias("_s"))
+    out = organizers.select("organizer_id", F.col("name").alias("organizer_name")).join(
+        per_org, "organizer_id", "left")
+    zero = F.lit(0)
+    return out.select(
+        "organizer_id", "organizer_name",
+        F.coalesce("events", zero).cast("long").alias("events"),
+        F.coalesce("categories", zero).cast("long").alias("categories"),
+        F.coalesce("_t", zero).cast("long").alias("tickets"),
+        F.when(F.col("_t") > 0, F.col("_a") / F.col("_t")).alias("attended_share"),
+        F.coalesce("_r", zero).cast("long").alias("ratings"),
+        F.when(F.col("_r") > 0, F.col("_s") / F.col("_r")).cast("double").alias("mean_rating"))
+
+
 def comment_word_counts(feedback: DataFrame) -> DataFrame:
     """Word frequencies over whole comments; common words are combined map-side."""
     comments = feedback.select("feedback_id", "comment").filter(
@@ -214,3 +246,21 @@ w AS (SELECT feedback_id, lower(unnest(regexp_extract_all(comment, '[\\p{L}\\p{N
 SELECT word, count(*) AS occurrences, count(DISTINCT feedback_id) AS comments
 FROM w GROUP BY word
 """
+
+ORGANIZER_PORTFOLIO_SQL = f"""
+WITH {_VF},
+t AS (SELECT e.organizer_id, count(*) AS tickets,
+             count_if(lower(rtrim(r.ticket_status)) = 'attended') AS attended
+      FROM (SELECT DISTINCT registration_id, event_id, ticket_status FROM registration) r
+      JOIN campus_event e ON e.event_id = r.event_id GROUP BY 1),
+f AS (SELECT e.organizer_id, count(*) AS ratings, avg(vf.rating) AS mean_rating
+      FROM vf JOIN campus_event e ON e.event_id = vf.event_id GROUP BY 1),
+n AS (SELECT organizer_id, count(*) AS events, count(DISTINCT category_id) AS categories
+      FROM campus_event GROUP BY 1)
+SELECT o.organizer_id, o.name AS organizer_name, coalesce(n.events, 0) AS events,
+       coalesce(n.categories, 0) AS categories, coalesce(t.tickets, 0) AS tickets,
+       CASE WHEN t.tickets > 0 THEN t.attended / t.tickets END AS attended_share,
+       coalesce(f.ratings, 0) AS ratings, f.mean_rating
+FROM organizer o LEFT JOIN n USING (organizer_id) LEFT JOIN t USING (organizer_id)
+LEFT JOIN f USING (organizer_id)
+"""

@@ -42,6 +42,19 @@ def survey_answer_counts(surveys: DataFrame) -> DataFrame:
                     (F.col("responses") / F.col("_answered")).alias("share")))
 
 
+def survey_response_rate_by_event(registrations: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Share of each event's attendees who answered its survey (any answer text)."""
+    attended = F.lower(F.rtrim("ticket_status")) == "attended"
+    attendees = (registrations.filter(F.col("student_id").isNotNull() & attended)
+                 .select("event_id", "student_id").distinct())
+    answered = (surveys.select("event_id", "student_id").distinct()
+                .withColumn("_answered", F.lit(1)))
+    return (attendees.join(answered, ["event_id", "student_id"], "left")
+            .groupBy("event_id").agg(F.count(F.lit(1)).alias("attendees"),
+                                     F.count("_answered").alias("respondents"))
+            .withColumn("response_rate", F.col("respondents") / F.col("attendees")))
+
+
 def _field_kind(parsed: Column, question: str) -> Column:
     """JSON type of a field as Spark's variant reader sees it ('STRING', 'VOID', ...)."""
     return F.schema_of_variant(F.variant_get(parsed, f"$.{question}", "variant"))
@@ -105,3 +118,13 @@ c AS (SELECT survey_id,
       FROM k)
 SELECT survey_id, reason FROM c WHERE reason IS NOT NULL
 """
+
+SURVEY_RESPONSE_RATE_BY_EVENT_SQL = """
+WITH a AS (SELECT DISTINCT event_id, student_id FROM registration
+           WHERE student_id IS NOT NULL AND lower(rtrim(ticket_status)) = 'attended'),
+s AS (SELECT DISTINCT event_id, student_id FROM survey_response)
+SELECT a.event_id, count(*) AS attendees, count(s.student_id) AS respondents,
+       count(s.student_id) / count(*) AS response_rate
+FROM a LEFT JOIN s ON s.event_id = a.event_id AND s.student_id = a.student_id
+GROUP BY a.event_id
+"""

@@ -196,6 +196,18 @@ def cancellation_rate_by_organizer(registrations: DataFrame, events: DataFrame)
     return per_org.withColumn("cancellation_rate", F.col("cancelled") / F.col("tickets"))
 
 
+def ticket_status_mix_by_event(registrations: DataFrame) -> DataFrame:
+    """Distinct tickets per event by status: the four known states plus anything else."""
+    t = distinct_tickets(registrations, "event_id", "ticket_status")
+    known = [("pending", "Pending"), ("confirmed", "Confirmed"), ("attended", "Attended"),
+             ("cancelled", "Cancelled")]
+    return t.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        *[F.count_if(status_is("ticket_status", value)).alias(name) for name, value in known],
+        F.count_if(F.coalesce(~status_is("ticket_status", *[v for _, v in known]), F.lit(True)))
+        .alias("other"))
+
+
 def top_events_by_registrations(events: DataFrame, registrations: DataFrame,
                                 k: int = 10) -> DataFrame:
     """The k events with most distinct tickets; ties by event id.
@@ -323,3 +335,14 @@ SELECT CAST(row_number() OVER (ORDER BY tickets DESC, event_id) AS INTEGER) AS p
        event_id, title, tickets
 FROM c ORDER BY tickets DESC, event_id LIMIT 10
 """
+
+TICKET_STATUS_MIX_BY_EVENT_SQL = f"""{_T}
+SELECT event_id, count(*) AS tickets,
+       count_if(lower(rtrim(ticket_status)) = 'pending') AS pending,
+       count_if(lower(rtrim(ticket_status)) = 'confirmed') AS confirmed,
+       count_if(lower(rtrim(ticket_status)) = 'attended') AS attended,
+       count_if(lower(rtrim(ticket_status)) = 'cancelled') AS cancelled,
+       count_if(ticket_status IS NULL OR lower(rtrim(ticket_status))
+                NOT IN ('pending', 'confirmed', 'attended', 'cancelled')) AS other
+FROM t GROUP BY event_id
+"""

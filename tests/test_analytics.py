@@ -13,15 +13,17 @@ CASES = [(name, getattr(mod, f"{name.upper()}_SQL")) for mod, names in [
                "venue_utilization", "repeat_registrations", "guest_share_by_event",
                "guest_contacts", "registration_lead_time", "monthly_registration_trend",
                "student_running_attendance", "major_top_attendees",
-               "cancellation_rate_by_organizer", "top_events_by_registrations"]),
+               "cancellation_rate_by_organizer", "top_events_by_registrations",
+               "ticket_status_mix_by_event"]),
     (venues, ["venue_double_booking", "peak_concurrent_events", "equipment_overallocation",
               "equipment_demand_by_item"]),
     (students, ["student_participation_summary", "inactive_students", "duplicate_student_emails",
                 "volunteer_hours_by_student", "volunteer_attendee_overlap"]),
     (ratings, ["feedback_without_registration", "feedback_coverage",
                "rating_distribution_by_category", "organizer_rating_trend", "organizer_ranking",
-               "category_ranking", "comment_word_counts"]),
-    (surveys, ["survey_answers_flat", "survey_answer_counts", "survey_invalid_answers"]),
+               "category_ranking", "comment_word_counts", "organizer_portfolio"]),
+    (surveys, ["survey_answers_flat", "survey_answer_counts", "survey_invalid_answers",
+               "survey_response_rate_by_event"]),
 ] for name in names]
 
 
