@@ -239,8 +239,10 @@ def drop_repeated_rows(spark: SparkSession, root: str, table: str = "registratio
 
 def full_refresh(spark: SparkSession, root: str, out_root: str | None = None,
                  with_staff: bool = False) -> DataFrame:
-    """Rebuild all tables from the raw batches at ``root`` into ``out_root``
-    (a new folder below the shared checkpoint folder by default).
+    """Rebuild every table from its raw batch, writing only tables that break no rule.
+
+    Output goes to ``out_root``, a new folder below the shared checkpoint
+    folder by default.
 
     ``with_staff`` also loads the coordinator tables, which are delivered
     separately from the other eleven.
