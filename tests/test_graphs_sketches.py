@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from campuslake import jobs
 from campuslake.operators.graph import bipartite_walk_rank, connected_components
