@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-
 from campuslake import jobs
 from campuslake.operators.graph import bipartite_walk_rank, connected_components
 from campuslake.plans import graphs, sketches
