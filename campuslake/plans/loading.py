@@ -211,6 +211,10 @@ def full_refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: s
     when it has no violation; a rejected table is stored empty.  Stored rows
     are the input rows unchanged.  Returns one row per table.
 
+    Tables of one load level never refer to each other, so their validation
+    and write jobs are submitted together from a small thread pool; a level
+    starts only once every table of the level before it is committed.
+
     ``stop_before`` ends the run before that table (a refresh of the load
     order's prefix); ``resume_refresh`` can finish such a run later.
     """
