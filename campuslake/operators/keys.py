@@ -10,9 +10,10 @@ input partition's rows of a single order value:
    scan or a checkpointed frame, so a recomputed task reproduces them).
 2. Count rows per (order value, input partition): a partial aggregate, so a
    value repeated across the whole table becomes at most one row per partition.
-3. Cut the order values into ranges at approximate quantiles (a monotonic
-   bucket function with literal boundaries), prefix-sum the range totals (one
-   row per range) and, inside each range, the counts per (value, partition).
+3. Cut the order values into ranges at approximate quantiles of the input
+   (a monotonic bucket function with literal boundaries), prefix-sum the range
+   totals (one row per range) and, inside each range, the counts per (value,
+   partition).
 4. Join the start of each (value, partition) back to its rows and add the
    row's position among them.
 """
@@ -40,7 +41,8 @@ def assign_keys(df: DataFrame, order_col: str, key_name: str = "surrogate_key",
     groups = rows.groupBy(order_col, "_part").agg(F.count(F.lit(1)).alias("_n"))
 
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = groups.approxQuantile(order_col, probs, 1.0 / (10 * ranges)) if probs else []
+    # boundaries from the raw order values: one pass over the input, balanced by rows
+    cuts = df.approxQuantile(order_col, probs, 1.0 / (10 * ranges)) if probs else []
     boundaries = sorted(set(cuts))
     grouped = groups.withColumn("_range", _bucket_of(F.col(order_col), boundaries))
 
