@@ -3,8 +3,8 @@
 Every job reads its table as a file stream (new Parquet files in a folder,
 in any order and any batch split), keeps progress and operator state in a
 checkpoint folder, and writes per micro-batch through ``foreachBatch`` into a
-changelog (see ``changelog``), so a batch replayed after a restart rewrites
-its own output instead of adding to it.  Each job processes all available
+changelog (see ``changelog``) or a replaced snapshot, so a batch replayed
+after a restart rewrites its own output instead of adding to it.  Each job processes all available
 input (an ``availableNow`` trigger) and returns its current result; running
 it again with the same checkpoint folder resumes where it stopped.
 
@@ -102,21 +102,20 @@ def event_ranking(spark: SparkSession, feedback: DataFrame, events: DataFrame,
                   organizers: DataFrame, folders: StreamFolders) -> DataFrame:
     """The event ranking, republished after every micro-batch of feedback.
 
-    The stream keeps per-event rating sums and counts; each batch's changed
-    events go to a changelog, and the ranking over the latest statistics of
-    all events is rewritten to the ``ranking`` output.
+    The stream keeps per-event rating sums and counts in its state; in
+    complete mode each micro-batch hands over the current statistics of every
+    event (one row per event), from which the whole ranking is rewritten to
+    the ``ranking`` output.  The work per batch follows the number of events,
+    not the length of the stream's history.
     """
     stats = reports.rating_stats(feedback)
-    out, published = folders.output("event_stats"), folders.output("ranking")
-    schema = "event_id bigint, _rating_sum bigint, _rated bigint, TotalFeedbacks bigint"
+    published = folders.output("ranking")
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(df, batch_id, out)
-        current = changelog.latest(spark, out, ["event_id"], schema)
-        ranking = reports.rank_scores(reports.scores_from_event_stats(current, events, organizers))
+        ranking = reports.rank_scores(reports.scores_from_event_stats(df, events, organizers))
         ranking.write.mode("overwrite").parquet(published)
 
-    _run(stats, folders, publish)
+    _run(stats, folders, publish, mode="complete")
     return spark.read.parquet(published)
 
 

@@ -115,3 +115,17 @@ def test_validation_restart_has_no_loss_or_repeats(spark, sf0001, scratch):
         want.select("registration_id"), "registration_id", "left_anti")
     assert clean.exceptAll(expected_clean).count() == 0
     assert expected_clean.exceptAll(clean).count() == 0
+
+
+def test_live_ranking_survives_restart(spark, sf0001, scratch):
+    fb = read_table(spark, sf0001, "feedback")
+    events = read_table(spark, sf0001, "campus_event")
+    orgs = read_table(spark, sf0001, "organizer")
+    src = f"{scratch}/src"
+    early = F.col("feedback_id") % 3 == 0
+    fb.filter(early).coalesce(1).write.parquet(src)
+    folders = streams.StreamFolders(f"{scratch}/run")
+    streams.event_ranking(spark, _stream(spark, src, "feedback", 1), events, orgs, folders)
+    fb.filter(~early).coalesce(1).write.mode("append").parquet(src)
+    got = streams.event_ranking(spark, _stream(spark, src, "feedback", 1), events, orgs, folders)
+    assert sorted(got.collect()) == sorted(reports.event_ranking(events, fb, orgs).collect())
