@@ -3,8 +3,9 @@
 * Distinct students per organizer: one HyperLogLog sketch per event (built
   map-side, a few kilobytes each), merged per organizer.  Raw tickets never
   travel to the organizer join.
-* Price quantiles: Spark's ``percentile_approx`` (a mergeable quantile
-  summary, returns actual values) with relative rank error 1/10,000.
+* Price quantiles: a KLL sketch of prices per event (built map-side),
+  merged per category; the quantiles are actual prices with a rank error of
+  about 1/4,000 of the category's tickets.
 * Heavy hitters: counting tickets per event is a partial aggregate whose
   size is the number of events, so the counts are exact; the threshold is a
   scalar subquery over the same table.
@@ -19,7 +20,7 @@ from campuslake.functions.columns import status_is
 from campuslake.plans.tickets import distinct_tickets
 
 HLL_LOG_BUCKETS = 14          # about 0.8% standard error
-QUANTILE_ACCURACY = 10_000    # rank error at most 1/10,000 of the group size
+KLL_ITEMS = 4_000             # KLL size parameter: rank error about 1/4,000 of the group size
 
 
 def approx_distinct_attendees_by_organizer(registrations: DataFrame,
@@ -35,15 +36,29 @@ def approx_distinct_attendees_by_organizer(registrations: DataFrame,
 
 
 def approx_price_quantiles_by_category(registrations: DataFrame, events: DataFrame) -> DataFrame:
+    """Median and 90th percentile ticket price per category, from merged KLL sketches.
+
+    Prices have two decimals, so they are sketched exactly as whole cents.
+    One sketch per event is built map-side; only those sketches (one row per
+    event) meet the event table, and the sketches of a category are merged.
+    A KLL quantile is always one of the sketched prices.
+    """
     priced = (distinct_tickets(registrations, "event_id", "price")
-              .filter(F.col("price").isNotNull() & (F.col("price") >= 0))
-              .select("event_id", "price")
-              .join(events.select("event_id", "category_id"), "event_id"))
-    q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (priced.groupBy("category_id")
-            .agg(F.count(F.lit(1)).alias("tickets"), q.alias("_q"))
-            .select("category_id", "tickets", F.col("_q")[0].cast("decimal(10,2)").alias("p50"),
-                    F.col("_q")[1].cast("decimal(10,2)").alias("p90")))
+              .filter(F.col("price").isNotNull() & (F.col("price") >= 0)))
+    cents = (F.col("price") * 100).cast("long")
+    per_event = priced.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.kll_sketch_agg_bigint(cents, KLL_ITEMS).alias("_sketch"))
+    per_category = (per_event.join(events.select("event_id", "category_id"), "event_id")
+                    .groupBy("category_id")
+                    .agg(F.sum("_n").cast("long").alias("tickets"),
+                         F.kll_merge_agg_bigint("_sketch").alias("_sketch")))
+
+    def price_at(rank: float):
+        q = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(rank))
+        return (q.cast("decimal(12,0)") / F.lit(100)).cast("decimal(10,2)")
+
+    return per_category.select("category_id", "tickets", price_at(0.5).alias("p50"),
+                               price_at(0.9).alias("p90"))
 
 
 def approx_top_events(registrations: DataFrame, share: float = 0.01) -> DataFrame:
