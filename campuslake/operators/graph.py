@@ -16,6 +16,38 @@ from pyspark.sql import functions as F
 from campuslake.session import ensure_checkpoint_dir
 
 
+def link_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Component of every node of an undirected graph, labelled by its smallest node.
+
+    Alternates two steps until the edges form one star per component: every node
+    links its larger neighbours to the smallest one it knows ("large star"), then
+    itself and its smaller neighbours ("small star").  Long chains fold up in a
+    number of rounds that grows with the logarithm of their length, and no step
+    gathers a node's neighbours in one place.  Returns (node, component).
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    a, b = F.col(left), F.col(right)
+    links = (edges.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+             .distinct().checkpoint())
+    state = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (links.select(F.col("v").alias("u"), F.col("u").alias("v")).join(lowest, "u")
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(lowest, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .union(lowest.select("u", F.col("m").alias("v"))))
+        links = small.distinct().checkpoint()
+        seen = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")),
+                         F.bit_xor(F.xxhash64("v", "u"))).first()
+        if seen == state:
+            break
+        state = seen
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Component of every ``left`` node, labelled by its smallest ``left`` id.
 
