@@ -17,6 +17,10 @@ metric, and the join divides that space into regions around pivots:
 3. Sets far from the pivot form a smaller region and go on to the next pivot;
    those between the two radii belong to both parts.
 
+Before two sets are compared, their profiles are: how many of their shingles fall
+into each of PROFILE hash classes.  Profiles overlap at least as much as the sets,
+so pairs that differ in them are settled without moving the sets.
+
 No step lists all pairs of a group, and none leaves a linked group apart.
 Shingles are compared by 60-bit hashes, and equal sets by a 64-bit digest.
 """
@@ -39,9 +43,10 @@ from campuslake.operators.graph import link_components
 COUNTERS = 1 << 19
 CHUNKS = 32
 CROWDED = 8
-PIVOT_ROUNDS = 4
+PIVOT_ROUNDS = 2
 #: Sets within this distance of a pivot are settled around it.
-RADIUS = 0.5
+RADIUS = 0.3
+PROFILE = 256
 
 
 @dataclass(frozen=True)
@@ -131,6 +136,18 @@ def _digest(one: np.ndarray) -> int:
     return int(wordscan.mix(total).astype(np.int64)[0])
 
 
+def _profile(one: np.ndarray) -> bytes:
+    """The number of elements in each hash class, where 255 stands for any larger number."""
+    return np.minimum(np.bincount(one & (PROFILE - 1), minlength=PROFILE), 255).astype(np.uint8).tobytes()
+
+
+def _most_in_common(a: pa.Array, b: pa.Array) -> pa.Array:
+    """An upper bound of the sets' common elements, from their profiles."""
+    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, PROFILE) for c in (a, b))
+    least = np.minimum(x, y).astype(np.int64)
+    return pa.array(np.where(least == 255, 1 << 40, least).sum(axis=1), pa.int64())
+
+
 def _lists(items: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(i) for i in items])]).astype(np.int32)
     values = np.concatenate(items) if items else np.empty(0, np.int64)
@@ -138,7 +155,7 @@ def _lists(items: list[np.ndarray]) -> pa.Array:
 
 
 def _pivots_of_texts(texts: DataFrame, size: int, levels: np.ndarray, similar: Similarity) -> DataFrame:
-    """(key, node, n_shingles, n_home, rare, pivots): a set's digest, size and nearest pivots."""
+    """(key, node, n_shingles, n_home, rare, profile, pivots): a set's digest, size, nearest pivots."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -152,13 +169,14 @@ def _pivots_of_texts(texts: DataFrame, size: int, levels: np.ndarray, similar: S
                     pa.array([_digest(s) for s in rows], pa.int64()), pa.array(n, pa.int64()),
                     pa.array(np.where(n > 0, similar.home(n), 0), pa.int32()),
                     pa.array([int(np.searchsorted(s, 1 << 60)) for s in rows], pa.int32()),
+                    pa.array([_profile(s) for s in rows], pa.binary()),
                     _lists([s[:w] for s, w in zip(rows, window)])],
-                    names=["key", "node", "n_shingles", "n_home", "rare", "pivots"])
+                    names=["key", "node", "n_shingles", "n_home", "rare", "profile", "pivots"])
                 at += len(rows)
 
     key = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(describe, f"key {key}, node long, n_shingles long, n_home int, rare int, "
-                                      "pivots array<long>")
+                                      "profile binary, pivots array<long>")
 
 
 def _elements(texts: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
@@ -175,6 +193,19 @@ def _elements(texts: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
     return texts.select("text").mapInArrow(describe, "node long, elements array<long>")
 
 
+def _within_reach(pairs: DataFrame, profiles: DataFrame, likeness: float) -> DataFrame:
+    """The distinct pairs (a, b) whose profiles and sizes allow a similarity of ``likeness``."""
+    one = profiles.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("profile").alias("p"))
+    other = profiles.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("profile").alias("q"))
+    most = F.arrow_udf(_most_in_common, "long")(F.col("p"), F.col("q"))
+    reach = likeness - 1e-9
+    return (pairs.distinct().join(one, "a").join(other, "b")
+            .filter(F.least("n_a", "n_b") >= reach * F.greatest("n_a", "n_b"))
+            .withColumn("most", most)
+            .filter(F.col("most") >= reach * (F.col("n_a") + F.col("n_b") - F.col("most")))
+            .select("a", "b"))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add both sets (x, y), their sizes and their common shingles to pairs (a, b)."""
     one = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
@@ -192,6 +223,17 @@ def _direct_pairs(members: DataFrame) -> DataFrame:
         F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
 
+def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of regions with few sets, and those of crowded regions with their centre."""
+    sizes = members.groupBy("pivot").agg(
+        F.count(F.lit(1)).alias("n_sets"),
+        # a set with few rare shingles differs from the others the least
+        F.min(F.struct((F.col("rare") / F.col("n")).alias("share"), "node")).alias("center"))
+    centers = stored(sizes.filter(F.col("n_sets") > CROWDED).select(
+        "pivot", F.col("center.node").alias("center")), "near-centers")
+    return members.join(centers, "pivot", "left_anti"), members.join(centers, "pivot")
+
+
 def _around_pivots(near: DataFrame, similar: Similarity) -> DataFrame:
     """Pairs (a, b) that may be linked although their pivot is not linked to both.
 
@@ -237,46 +279,44 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
     regions = stored(placed.groupBy("pivot").agg(
         F.count(F.lit(1)).alias("n_sets"), F.min("node").alias("a"), F.max("node").alias("b"))
         .filter("a != b"), "near-regions")
-    pairs = [regions.filter("n_sets = 2").select("a", "b")]
     members = stored(placed.join(regions.filter("n_sets > 2").select("pivot"), "pivot")
                      .select("pivot", "node", "n", "rare", (F.col("at") < F.col("n_home")).alias("at_home"))
                      .distinct(), "near-members")
-
-    involved = pairs[0].select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node"))
+    couples = regions.filter("n_sets = 2").select("a", "b")
+    involved = couples.select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node"))
+    profiles = stored(nodes.select("node", F.col("n_shingles").alias("n"), "profile")
+                      .join(involved.distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-profiles")
+
+    lonely, crowded = _split(members)
+    close = stored(_within_reach(couples.union(_direct_pairs(lonely)), profiles, least / similar.over),
+                   "near-pairs")
+    involved = close.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node"))
     chosen = (nodes.join(involved.distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min("key").alias("key")).select("key").distinct())
     sets = stored(_elements(texts.join(chosen, "key", "left_semi"), shingle_words, levels)
-                  .dropDuplicates(["node"]), "near-elements")
+                  .join(involved.distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-elements")
 
-    links = []
+    pairs, links = [close], []
     for _ in range(PIVOT_ROUNDS):
-        sizes = members.groupBy("pivot").agg(
-            F.count(F.lit(1)).alias("n_sets"),
-            # a set with few rare shingles differs from the others the least
-            F.min(F.struct((F.col("rare") / F.col("n")).alias("share"), "node")).alias("center"))
-        crowded = stored(sizes.filter(F.col("n_sets") > CROWDED).select(
-            "pivot", F.col("center.node").alias("center")), "near-centers")
-        pairs.append(_direct_pairs(members.join(crowded, "pivot", "left_anti")))
         if crowded.isEmpty():
-            members = None
             break
-        around = members.join(crowded, "pivot").filter("node != center")
-        compared = _compare(around.select(F.col("node").alias("a"), F.col("center").alias("b")).distinct(), sets)
+        around = crowded.filter("node != center")
+        edge = 1 - RADIUS - (1 - least / similar.over)
+        spokes = around.select(F.col("node").alias("a"), F.col("center").alias("b"))
+        compared = _compare(_within_reach(spokes, profiles, edge), sets)
         likeness = F.col("common") / (F.col("n_x") + F.col("n_y") - F.col("common"))
-        is_near = likeness >= 1 - RADIUS - (1 - least / similar.over) - 1e-9
-        star = stored(compared.select(
+        star = stored(compared.filter(likeness >= edge - 1e-9).select(
             F.col("b").alias("center"), F.col("a").alias("node"),
             similar.linked(F.col("common"), F.col("n_x"), F.col("n_y")).alias("linked"),
-            (likeness < 1 - RADIUS).alias("far"), is_near.alias("near"),
-            F.col("n_x").alias("n"), F.col("n_y").alias("n_center"),
-            F.when(is_near, F.array_except("x", "y")).alias("added"),
-            F.when(is_near, F.array_except("y", "x")).alias("removed")), "near-stars")
+            (likeness < 1 - RADIUS).alias("far"), F.col("n_x").alias("n"), F.col("n_y").alias("n_center"),
+            F.array_except("x", "y").alias("added"), F.array_except("y", "x").alias("removed")), "near-stars")
         links.append(star.filter("linked").select(F.col("center").alias("a"), F.col("node").alias("b")))
-        pairs.append(_around_pivots(star.filter("near"), similar))
-        members = stored(around.join(star.filter("far").select("center", "node"), ["center", "node"])
-                         .drop("center"), "near-members")
-    if members is not None:
-        pairs.append(_direct_pairs(members))
+        pairs.append(_within_reach(_around_pivots(star, similar), profiles, least / similar.over))
+        settled = star.filter("not far").select("center", "node")
+        lonely, crowded = _split(stored(
+            around.join(settled, ["center", "node"], "left_anti").drop("center"), "near-members"))
+        pairs.append(_within_reach(_direct_pairs(lonely), profiles, least / similar.over))
+    pairs.append(_within_reach(_direct_pairs(crowded), profiles, least / similar.over))
 
     compared = _compare(reduce(DataFrame.union, pairs).distinct(), sets)
     links.append(compared.filter(similar.linked(F.col("common"), F.col("n_x"), F.col("n_y"))).select("a", "b"))
