@@ -47,6 +47,7 @@ PIVOT_ROUNDS = 2
 #: Sets within this distance of a pivot are settled around it.
 RADIUS = 0.3
 PROFILE = 256
+KEY_CLASSES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -179,10 +180,25 @@ def _pivots_of_texts(texts: DataFrame, size: int, levels: np.ndarray, similar: S
                                       "profile binary, pivots array<long>")
 
 
-def _elements(texts: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
-    """(node, elements) of each text."""
+def _elements(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
+              levels: np.ndarray) -> DataFrame:
+    """(node, elements) of every set in ``pairs``, computed again from one text each.
+
+    The texts wanted are marked by the hash class of their key in a bit map of
+    fixed size, so no text is shuffled; what else falls into a marked class is
+    dropped by the join that follows.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    key_class = F.pmod(F.xxhash64("key"), F.lit(KEY_CLASSES)).cast("int").alias("key_class")
+    keys = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
+    marked = np.zeros(KEY_CLASSES, dtype=bool)
+    marked[keys.select(key_class).distinct().toPandas()["key_class"].to_numpy(dtype=np.int64)] = True
+    bits = np.packbits(marked)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(bits).astype(bool)
         for batch in batches:
+            batch = batch.filter(pa.array(marked[np.asarray(batch.column("key_class"))]))
             sets, at = _sets(batch.column("text"), size, levels), 0
             while at < len(batch):
                 rows = [s for _, s in zip(range(1_000), sets)]
@@ -190,7 +206,9 @@ def _elements(texts: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
                     [pa.array([_digest(s) for s in rows], pa.int64()), _lists(rows)],
                     names=["node", "elements"])
                 at += len(rows)
-    return texts.select("text").mapInArrow(describe, "node long, elements array<long>")
+
+    found = texts.select(key_class, "text").mapInArrow(describe, "node long, elements array<long>")
+    return stored(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "near-elements")
 
 
 def _within_reach(pairs: DataFrame, profiles: DataFrame, likeness: float) -> DataFrame:
@@ -223,6 +241,12 @@ def _direct_pairs(members: DataFrame) -> DataFrame:
         F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """The pairs that are similar enough, stored."""
+    found = _compare(pairs, sets).filter(similar.linked(F.col("common"), F.col("n_x"), F.col("n_y")))
+    return stored(found.select("a", "b"), "near-links")
+
+
 def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members of regions with few sets, and those of crowded regions with their centre."""
     sizes = members.groupBy("pivot").agg(
@@ -287,23 +311,17 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
     profiles = stored(nodes.select("node", F.col("n_shingles").alias("n"), "profile")
                       .join(involved.distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-profiles")
 
+    reach = lambda pairs, likeness: stored(_within_reach(pairs, profiles, likeness), "near-pairs")
+    alike = least / similar.over
+    edge = 1 - RADIUS - (1 - alike)
     lonely, crowded = _split(members)
-    close = stored(_within_reach(couples.union(_direct_pairs(lonely)), profiles, least / similar.over),
-                   "near-pairs")
-    involved = close.select(F.explode(F.array("a", "b")).alias("node")).union(crowded.select("node"))
-    chosen = (nodes.join(involved.distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min("key").alias("key")).select("key").distinct())
-    sets = stored(_elements(texts.join(chosen, "key", "left_semi"), shingle_words, levels)
-                  .join(involved.distinct(), "node", "left_semi").dropDuplicates(["node"]), "near-elements")
-
-    pairs, links = [close], []
+    pairs, links = reach(couples.union(_direct_pairs(lonely)), alike), []
     for _ in range(PIVOT_ROUNDS):
-        if crowded.isEmpty():
-            break
         around = crowded.filter("node != center")
-        edge = 1 - RADIUS - (1 - least / similar.over)
-        spokes = around.select(F.col("node").alias("a"), F.col("center").alias("b"))
-        compared = _compare(_within_reach(spokes, profiles, edge), sets)
+        spokes = reach(around.select(F.col("node").alias("a"), F.col("center").alias("b")), edge)
+        sets = _elements(pairs.union(spokes), nodes, texts, shingle_words, levels)
+        links.append(_linked(pairs, sets, similar))
+        compared = _compare(spokes, sets)
         likeness = F.col("common") / (F.col("n_x") + F.col("n_y") - F.col("common"))
         star = stored(compared.filter(likeness >= edge - 1e-9).select(
             F.col("b").alias("center"), F.col("a").alias("node"),
@@ -311,15 +329,12 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
             (likeness < 1 - RADIUS).alias("far"), F.col("n_x").alias("n"), F.col("n_y").alias("n_center"),
             F.array_except("x", "y").alias("added"), F.array_except("y", "x").alias("removed")), "near-stars")
         links.append(star.filter("linked").select(F.col("center").alias("a"), F.col("node").alias("b")))
-        pairs.append(_within_reach(_around_pivots(star, similar), profiles, least / similar.over))
         settled = star.filter("not far").select("center", "node")
         lonely, crowded = _split(stored(
             around.join(settled, ["center", "node"], "left_anti").drop("center"), "near-members"))
-        pairs.append(_within_reach(_direct_pairs(lonely), profiles, least / similar.over))
-    pairs.append(_within_reach(_direct_pairs(crowded), profiles, least / similar.over))
-
-    compared = _compare(reduce(DataFrame.union, pairs).distinct(), sets)
-    links.append(compared.filter(similar.linked(F.col("common"), F.col("n_x"), F.col("n_y"))).select("a", "b"))
+        pairs = reach(_around_pivots(star, similar).union(_direct_pairs(lonely)), alike)
+    pairs = pairs.union(reach(_direct_pairs(crowded), alike))
+    links.append(_linked(pairs, _elements(pairs, nodes, texts, shingle_words, levels), similar))
     roots = link_components(reduce(DataFrame.union, links), "a", "b")
 
     grouped = nodes.select("key", "n_shingles", "node").join(
