@@ -59,10 +59,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into training sequences by their tokens."""
-    documents = read(spark, root, "documents").select("doc_id", "text")
+    """All documents packed into sequences, measured in words."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(quality_rules.NOT_BLANK + "+"))
     return sequence_packing.pack_sequences(
-        token_counts.count_tokens(documents, default_tokenizer()).drop("text"))
+        read(spark, root, "documents").select("doc_id", words.alias("n_words")), size="n_words")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

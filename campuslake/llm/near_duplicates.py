@@ -251,8 +251,8 @@ def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Members of regions with few sets, and those of crowded regions with their centre."""
     sizes = members.groupBy("pivot").agg(
         F.count(F.lit(1)).alias("n_sets"),
-        # a set with few rare shingles differs from the others the least
-        F.min(F.struct((F.col("rare") / F.col("n")).alias("share"), "node")).alias("center"))
+        # a set with few rare shingles and many shared pivots differs from the others the least
+        F.min(F.struct("apart", "node")).alias("center"))
     centers = stored(sizes.filter(F.col("n_sets") > CROWDED).select(
         "pivot", F.col("center.node").alias("center")), "near-centers")
     return members.join(centers, "pivot", "left_anti"), members.join(centers, "pivot")
@@ -275,10 +275,15 @@ def _around_pivots(near: DataFrame, similar: Similarity) -> DataFrame:
     shared = F.floor((size * total - gap * (F.col("n") - F.col("n_center"))) / (2 * total)) + 1
     # a whole number lies no nearer than 1 / (2 total) below the next, far above rounding errors
     part = F.slice(differs, F.lit(1), F.greatest(size - shared.cast("int") + 1, F.lit(0)))
-    x = near.filter("not linked").select("center", F.col("node").alias("a"), F.explode(differs).alias("e"))
-    y = near.select("center", F.col("node").alias("b"), F.explode(part).alias("e"))
-    return x.join(y, ["center", "e"]).filter("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    x = near.filter("not linked").select("center", F.col("node").alias("a"), F.col("n").alias("n_a"),
+                                         size.alias("d_a"), F.posexplode(differs).alias("i", "e"))
+    y = near.select("center", F.col("node").alias("b"), F.col("n").alias("n_b"),
+                    size.alias("d_b"), F.posexplode(part).alias("j", "e"))
+    # if e is the first difference they share, at most this many can follow
+    most = F.least(F.col("d_a") - F.col("i"), F.col("d_b") - F.col("j"))
+    enough = 2 * total * most >= total * (F.col("d_a") + F.col("d_b")) - gap * (F.col("n_a") + F.col("n_b"))
+    return x.join(y, (x["center"] == y["center"]) & (x["e"] == y["e"]) & (F.col("a") != F.col("b")) & enough
+                  ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, text: str = "text",
@@ -305,7 +310,10 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
         .filter("a != b"), "near-regions")
     members = stored(placed.join(regions.filter("n_sets > 2").select("pivot"), "pivot")
                      .select("pivot", "node", "n", "rare", (F.col("at") < F.col("n_home")).alias("at_home"))
-                     .distinct(), "near-members")
+                     .distinct(), "near-shared")
+    meets = members.groupBy("node").agg(F.count(F.lit(1)).alias("meets"))
+    members = stored(members.join(meets, "node").withColumn(
+        "apart", (F.col("rare") - F.col("meets")) / F.col("n")).drop("meets", "rare"), "near-members")
     couples = regions.filter("n_sets = 2").select("a", "b")
     involved = couples.select(F.explode(F.array("a", "b")).alias("node")).union(members.select("node"))
     profiles = stored(nodes.select("node", F.col("n_shingles").alias("n"), "profile")
