@@ -544,21 +544,21 @@ def _stream_folders(spark: SparkSession, out_root: str | None, name: str) -> str
 def stream_registration_counts(spark: SparkSession, root: str,
                                out_root: str | None = None) -> DataFrame:
     """Live ticket counts per event, fed by the ticket files arriving at ``root``."""
-    tickets = streams.table_stream(spark, root, "registration", "registration.parquet")
+    tickets = streams.stored_table_stream(spark, root, "registration")
     return streams.registration_counts(spark, tickets, _stream_folders(spark, out_root, "counts"))
 
 
 def stream_daily_registrations(spark: SparkSession, root: str,
                                out_root: str | None = None) -> DataFrame:
     """Daily ticket and guest counts maintained over a ticket stream."""
-    tickets = streams.table_stream(spark, root, "registration", "registration.parquet")
+    tickets = streams.stored_table_stream(spark, root, "registration")
     return streams.daily_registrations(spark, tickets, _stream_folders(spark, out_root, "daily"))
 
 
 def stream_event_ranking(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The event ranking maintained over a feedback stream."""
     events, organizers = _t(spark, root, "campus_event", "organizer")
-    fb = streams.table_stream(spark, root, "feedback", "feedback.parquet")
+    fb = streams.stored_table_stream(spark, root, "feedback")
     return streams.event_ranking(spark, fb, events, organizers,
                                  _stream_folders(spark, out_root, "ranking"))
 
@@ -567,6 +567,6 @@ def stream_ticket_validation(spark: SparkSession, root: str,
                              out_root: str | None = None) -> DataFrame:
     """Tickets validated as they stream in; bad ones quarantined."""
     events, studs = _t(spark, root, "campus_event", "student")
-    tickets = streams.table_stream(spark, root, "registration", "registration.parquet")
+    tickets = streams.stored_table_stream(spark, root, "registration")
     return streams.ticket_validation(spark, tickets, events, studs,
                                      _stream_folders(spark, out_root, "validation"))

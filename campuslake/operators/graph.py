@@ -75,12 +75,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def bipartite_walk_rank(edges: DataFrame, left: str, right: str, damping: float = 0.85,
-                        tolerance: float = 1e-9, max_rounds: int = 100) -> DataFrame:
+                        tolerance: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
     """PageRank of ``right`` nodes for the walk right -> random left -> random right.
 
     That walk is the random walk on the right-node graph whose edge weights
     are shared left nodes, computed without materialising that graph.
-    Scores sum to 1.  Returns (right, score, rounds).
+    Scores sum to 1.  Raises an error if they do not settle within
+    ``max_rounds``.  Returns (right, score, rounds).
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select(left, right).distinct()
@@ -106,4 +107,6 @@ def bipartite_walk_rank(edges: DataFrame, left: str, right: str, damping: float
         scores = new
         if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still change by {delta} after {max_rounds} rounds")
     return scores.withColumnRenamed("_score", "score").withColumn("rounds", F.lit(rounds))

@@ -24,7 +24,7 @@ from campuslake import model
 from campuslake.functions.columns import status_is
 from campuslake.plans import quality, reports
 from campuslake.session import ensure_checkpoint_dir
-from campuslake.sources.tables import declared_schema
+from campuslake.sources.tables import declared_schema, table_path
 from campuslake.streaming import changelog
 
 REGISTRATION_COUNTS_SCHEMA = "event_id bigint, tickets bigint, cancelled bigint"
@@ -46,16 +46,20 @@ class StreamFolders:
 
 
 def table_stream(spark: SparkSession, source_dir: str, table: str,
-                 file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """A table's rows as a stream of the Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(declared_schema(table))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source_dir).select(*model.table(table).column_names)
 
 
+def stored_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of part files."""
+    # as a pattern, which matches nothing but the table, the path may name a file or a folder
+    return table_stream(spark, table_path(root, table)[:-1] + "[t]", table)
+
+
 def _run(stream: DataFrame, folders: StreamFolders, handler, mode: str = "update") -> None:
     query = (stream.writeStream.outputMode(mode)
              .option("checkpointLocation", folders.checkpoint)

@@ -1,8 +1,4 @@
-"""Golden results on a small campus built with the shape of a real seed data set.
-
-Names, emails and texts are made up for the test; ids, ticket holders,
-ratings and event lengths carry the shape the expected values depend on.
-"""
+"""Ranking and profile of a small campus made up for the test, with results worked out by hand."""
 
 from __future__ import annotations
 
@@ -14,86 +10,54 @@ import pytest
 from campuslake.plans import computed, reports
 from campuslake.sources.tables import declared_schema
 
-ORGANIZER_OF = {1: 1, 2: 3, 3: 5, 4: 2, 5: 1, 6: 8, 7: 8, 8: 6, 9: 6, 10: 7, 11: 4, 12: 3,
-                13: 5, 14: 2, 15: 10}
-MINUTES = {1: 120, 2: 180, 3: 120, 4: 360, 5: 120, 6: 120, 7: 240, 8: 360, 9: 120, 10: 1440,
-           11: 120, 12: 240, 13: 180, 14: 120, 15: 420}
-HOLDERS = {1: [1, 7, 12, 15], 2: [2, 5, 10, None, None], 3: [3, 8, 13, 14], 4: [1, 6, 11],
-           5: [7, 12, 1], 6: [4, 9, 14], 7: [2, 10], 8: [5, None], 9: [11, 3, None],
-           10: [1, 7, 12, 15], 11: [15], 12: [2, 6]}
-RATINGS = {1: {1: 5, 7: 4, 12: 5, 15: 4}, 2: {2: 5, 5: 4, 10: 5}, 3: {3: 5, 8: 4, 13: 5, 14: 4},
-           5: {7: 4, 12: 5, 1: 5}, 6: {4: 3, 9: 4, 14: 5}, 14: {9: 5}}
+START = dt.datetime(2031, 5, 4, 9, 0)
+# event: (organizer, minutes)
+EVENTS = {41: (7, 45), 42: (7, 90), 43: (9, 1500), 44: (9, 10)}
+# (ticket, event, student, status); student 3 has none, one ticket belongs to a guest
+TICKETS = [(1, 41, 1, "Attended"), (2, 41, 1, "Cancelled"), (3, 42, 1, "Pending"),
+           (4, 42, 2, "Confirmed"), (5, 42, None, "Confirmed")]
+# (feedback, event, student, rating); student 3 rates an event without a ticket for it
+FEEDBACK = [(1, 41, 1, 5), (2, 41, 2, 4), (3, 42, 2, 4), (4, 43, 3, 2), (5, 43, 1, None)]
 
 
 @pytest.fixture(scope="module")
 def campus(spark):
-    base = dt.datetime(2025, 3, 1, 10, 0)
-    events = spark.createDataFrame(
-        [(e, f"Event {e}", None, 1, 1, ORGANIZER_OF[e], base + dt.timedelta(days=e),
-          base + dt.timedelta(days=e, minutes=MINUTES[e])) for e in MINUTES],
-        declared_schema("campus_event"))
-    organizers = spark.createDataFrame([(o, "club", f"Organizer {o}") for o in range(1, 11)],
-                                       declared_schema("organizer"))
-    students = spark.createDataFrame(
-        [(s, f"Student {s}", f"s{s}@example.edu", "Music", 2026) for s in range(1, 16)],
-        declared_schema("student"))
-    tickets, rid = [], 0
-    for e, holders in HOLDERS.items():
-        for s in holders:
-            rid += 1
-            guest = None if s else f"Guest {rid}"
-            tickets.append((rid, e, s, guest, None, dt.date(2025, 2, 1), "Confirmed",
-                            Decimal("10.00")))
-    registrations = spark.createDataFrame(tickets, declared_schema("registration"))
-    feedback = spark.createDataFrame(
-        [(i, e, s, r, "fine") for i, (e, s, r) in enumerate(
-            ((e, s, r) for e, by in RATINGS.items() for s, r in by.items()), start=1)],
-        declared_schema("feedback"))
-    return events, organizers, students, registrations, feedback
+    def table(name, rows):
+        return spark.createDataFrame(rows, declared_schema(name))
+    return {
+        "events": table("campus_event", [
+            (e, f"Event {e}", None, 1, 1, o, START, START + dt.timedelta(minutes=m))
+            for e, (o, m) in EVENTS.items()]),
+        "organizers": table("organizer", [(7, "club", "Chess"), (9, "club", "Choir")]),
+        "students": table("student", [(s, f"Student {s}", f"s{s}@example.edu", "Music", 2032)
+                                      for s in (1, 2, 3)]),
+        "registrations": table("registration", [
+            (r, e, s, None if s else "Guest", None, dt.date(2031, 4, 1), status, Decimal("3.00"))
+            for r, e, s, status in TICKETS]),
+        "feedback": table("feedback", [(*f, "fine") for f in FEEDBACK]),
+    }
 
 
 def test_ranking(campus):
-    events, organizers, _, _, feedback = campus
-    got = {r.Event_id: (r.organizer_id, r.AverageRating, r.TotalFeedbacks, r.RateRank)
-           for r in reports.event_ranking(events, feedback, organizers).collect()}
-    assert got == {1: (1, 4, 4, 2), 2: (3, 4, 3, 2), 3: (5, 4, 4, 2), 5: (1, 4, 3, 2),
-                   6: (8, 4, 3, 2), 14: (2, 5, 1, 1)}
+    got = {r.Event_id: (r.organizer_id, r.OrganizerName, r.AverageRating, r.TotalFeedbacks, r.RateRank)
+           for r in reports.event_ranking(campus["events"], campus["feedback"], campus["organizers"]).collect()}
+    # the mean of 5 and 4 is cut to 4 and ties with 42; a row without a rating counts as feedback only
+    assert got == {41: (7, "Chess", 4, 2, 1), 42: (7, "Chess", 4, 1, 1), 43: (9, "Choir", 2, 2, 3)}
 
 
 def test_computed_columns(campus):
-    events, _, _, registrations, _ = campus
-    out = {r.event_id: (r.duration_minutes, r.total_registrations)
-           for r in computed.with_computed_columns(events, registrations).collect()}
-    assert out == {e: (MINUTES[e], len(HOLDERS.get(e, []))) for e in MINUTES}
+    got = {r.event_id: (r.duration_minutes, r.total_registrations)
+           for r in computed.with_computed_columns(campus["events"], campus["registrations"]).collect()}
+    assert got == {41: (45, 2), 42: (90, 3), 43: (1500, 0), 44: (10, 0)}
 
 
 def test_profile(campus):
-    events, _, students, registrations, feedback = campus
-    rows = reports.student_profile(students, registrations, events, feedback).collect()
-    assert len(rows) == 32
-    assert sum(1 for r in rows if r.feedback_id is not None) == 17
-    per_student = [sum(1 for r in rows if r.student_id == s) for s in range(1, 16)]
-    assert per_student == [4, 3, 2, 1, 2, 2, 3, 1, 1, 2, 2, 3, 1, 2, 3]
-    # student 9 rated event 14 without holding a ticket for it
-    assert not any(r.student_id == 9 and r.event_id == 14 for r in rows)
-    assert all(r.duration_minutes == MINUTES[r.event_id] for r in rows)
-
-
-def test_profile_edge_cases(spark, campus):
-    events, _, students, registrations, feedback = campus
-    extra_student = spark.createDataFrame([(16, "New", "n@example.edu", None, None)],
-                                          declared_schema("student"))
-    twice = spark.createDataFrame(
-        [(100, 14, 9, None, None, dt.date(2025, 2, 2), "Cancelled", Decimal("0.00")),
-         (101, 14, 9, None, None, dt.date(2025, 2, 3), "Confirmed", Decimal("0.00"))],
-        declared_schema("registration"))
-    rows = reports.student_profile(students.unionByName(extra_student),
-                                   registrations.unionByName(twice), events, feedback).collect()
-    lonely = [r for r in rows if r.student_id == 16]
-    assert len(lonely) == 1 and all(lonely[0][c] is None for c in reports.STUDENT_PROFILE_COLUMNS[5:])
-    rated = [r for r in rows if r.student_id == 9 and r.event_id == 14]
-    assert len(rated) == 2 and all(r.feedback_rating == 5 for r in rated)
-    counts = {r.event_id: r.total_registrations
-              for r in computed.total_registrations(events, registrations.unionByName(twice))
-              .collect()}
-    assert counts[14] == 2   # a cancelled ticket still counts
+    rows = reports.student_profile(campus["students"], campus["registrations"], campus["events"],
+                                   campus["feedback"]).collect()
+    got = sorted(((r.student_id, r.registration_id, r.event_id, r.duration_minutes, r.feedback_id)
+                  for r in rows), key=str)
+    # both tickets of student 1 for event 41 carry the same feedback
+    assert got == [(1, 1, 41, 45, 1), (1, 2, 41, 45, 1), (1, 3, 42, 90, None), (2, 4, 42, 90, 3),
+                   (3, None, None, None, None)]
+    alone = next(r for r in rows if r.student_id == 3)
+    assert all(alone[c] is None for c in reports.STUDENT_PROFILE_COLUMNS[5:])

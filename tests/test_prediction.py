@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from campuslake import jobs
 from campuslake.functions.columns import is_past_event, status_is
+from campuslake.plans import prediction
 from campuslake.plans.tickets import distinct_tickets
 
 
@@ -67,3 +69,17 @@ def test_recommendations_are_upcoming_and_unticketed(spark, sf001):
     per_student = recs.groupBy("student_id").agg(F.max("position").alias("m"),
                                                   F.count(F.lit(1)).alias("n"))
     assert per_student.filter("m > 5 OR m != n").count() == 0
+
+
+def test_a_holder_of_the_most_booked_events_still_gets_recommendations(spark):
+    start = dt.datetime(2031, 1, 1)
+    events = spark.createDataFrame([(e, 1, start) for e in range(1, 41)] + [(99, 1, dt.datetime(2020, 1, 1))],
+                                   "event_id long, category_id long, scheduled_start timestamp_ntz")
+    # student 1 holds the 30 most booked events; the others hold them too
+    tickets = [(s, e, "Confirmed") for s in (1, 2, 3) for e in range(1, 31)] + [(1, 99, "Attended")]
+    tickets = [(i, *t) for i, t in enumerate(tickets)]
+    registrations = spark.createDataFrame(tickets, "registration_id long, student_id long, event_id long, ticket_status string")
+    feedback = spark.createDataFrame([], "feedback_id long, student_id long, event_id long, rating int")
+    found = prediction.event_recommendations(registrations, feedback, events).collect()
+    assert sorted((r.student_id, r.position, r.event_id) for r in found) == [
+        (1, k, 30 + k) for k in range(1, 6)]

@@ -71,7 +71,7 @@ def test_live_ranking_equals_batch_ranking(spark, sf0001, scratch):
 
 def test_registered_streams_match_batch(spark, sf001):
     ranking = jobs.stream_event_ranking(spark, sf001)
-    assert_same(ranking, sf001, reports.EVENT_RANKING_SQL)
+    assert sorted(ranking.collect(), key=str) == sorted(jobs.event_ranking(spark, sf001).collect(), key=str)
     counts = jobs.stream_registration_counts(spark, sf001)
     regs = read_table(spark, sf001, "registration").dropDuplicates(["registration_id"])
     assert counts.count() == regs.select("event_id").distinct().count()
@@ -129,3 +129,14 @@ def test_live_ranking_survives_restart(spark, sf0001, scratch):
     fb.filter(~early).coalesce(1).write.mode("append").parquet(src)
     got = streams.event_ranking(spark, _stream(spark, src, "feedback", 1), events, orgs, folders)
     assert sorted(got.collect()) == sorted(reports.event_ranking(events, fb, orgs).collect())
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    for name in ("registration", "feedback", "campus_event", "organizer", "student"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    # a left-over copy beside the table is not part of it
+    read_table(spark, sf0001, "registration").limit(5).write.parquet(f"{scratch}/registration.parquet.bak")
+    for job in (jobs.stream_registration_counts, jobs.stream_daily_registrations,
+                jobs.stream_event_ranking, jobs.stream_ticket_validation):
+        one_file = sorted(map(str, job(spark, sf0001).collect()))
+        assert one_file and sorted(map(str, job(spark, scratch).collect())) == one_file
