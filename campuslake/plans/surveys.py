@@ -1,7 +1,7 @@
 """Survey answers: typed answer columns, answer frequencies and unreadable answers.
 
-``answers`` is JSON text.  It is usable when it parses as a JSON object;
-fields ``q1`` to ``q4`` are matched exactly ('Q1' is another field).  All of
+``answers`` is JSON text.  It is usable when the whole text is one JSON object
+in strict JSON: no single quotes and nothing after the closing brace; fields ``q1`` to ``q4`` are matched exactly ('Q1' is another field).  All of
 it runs on Spark's built-in JSON functions inside the scan's stage.
 """
 
@@ -12,21 +12,31 @@ from pyspark.sql import functions as F
 
 QUESTIONS = ("q1", "q2", "q3", "q4")
 
+# A number outside strings, after what lies between it and the number before.
+JSON_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
-def _keys(answers: str = "answers") -> Column:
-    """Top-level keys of a JSON object; NULL for anything that is not one."""
-    return F.json_object_keys(answers)
 
+def _keys(answers: str = "answers") -> Column:
+    """Top-level keys of a JSON object; NULL for anything that is not one.
 
-def _value(question: str, answers: str = "answers") -> Column:
-    """A string value as is, a number or boolean as its JSON text, NULL if null or absent."""
-    return F.get_json_object(answers, f"$.{question}")
+    Spark's JSON functions stop reading after the first value.  Text that still
+    parses inside an array and as a field of an object is a single value: what
+    could follow it in one of them is an error in the other.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), answers, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), answers, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.json_object_keys(answers))
 
 
 def survey_answers_flat(surveys: DataFrame) -> DataFrame:
-    usable = surveys.filter(_keys().isNotNull())
-    return usable.select("survey_id", "event_id", "student_id",
-                         *[_value(q).alias(q) for q in QUESTIONS])
+    """One row per usable response: strings as they are, numbers as written, NULL if absent."""
+    kind = ", ".join(f"{q} string" for q in QUESTIONS)
+    plain = F.from_json("answers", kind)
+    # Spark's reader rewrites numbers (1.50 as 1.5); in quotes they keep their text
+    quoted = F.from_json(F.regexp_replace("answers", JSON_NUMBER, '$1"$2"'), kind)
+    return surveys.filter(_keys().isNotNull()).select(
+        "survey_id", "event_id", "student_id",
+        *[F.when(plain[q].rlike(r"^[{\[]"), plain[q]).otherwise(quoted[q]).alias(q) for q in QUESTIONS])
 
 
 def survey_answer_counts(surveys: DataFrame) -> DataFrame:
