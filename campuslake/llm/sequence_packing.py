@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslake.llm.storage import stored
+
 LENGTHS = (512, 1024, 2048, 4096)
 #: Fixed cost of a sequence, in tokens: padding to hardware tiles, attention set-up.
 SEQUENCE_COST = 16
@@ -79,8 +81,9 @@ def pack_sequences(documents: DataFrame, size: str = "n_tokens", key: str = "doc
     that repeat a key are packed one by one.  Other columns are dropped.
     """
     longest = max(lengths)
-    sized = documents.select(F.col(key).alias("key"),
-                             F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"))
+    # sizes may be costly to compute and are needed twice
+    sized = stored(documents.select(F.col(key).alias("key"),
+                                    F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size")), "pack-sizes")
     total = sized.agg(F.sum("size")).first()[0] or 0
     groups = total // group_tokens + 1
     pieces = sized.select(
