@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+#: A slice's arrays take about fifty times its size, so slices stay small.
+SLICE_BYTES = 1 << 20
 
 _WORD_BYTE = np.ones(256, dtype=bool)
 _WORD_BYTE[[32, 9, 10, 11, 12, 13]] = False
