@@ -134,6 +134,18 @@ def test_packing(spark):
     assert sum(total.values()) > 0.98 * room
 
 
+def test_documents_are_packed_by_tokens(spark, scratch):
+    # made up: a long text without blanks is one word of many tokens
+    texts = ["".join(f"{i}x" for i in range(4000)), "a b", "", None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frame.write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.packed_documents(spark, scratch).groupBy("doc_id").agg(F.sum("n_tokens"), F.max("n_tokens"))
+    found = {i: (total, longest) for i, total, longest in found.collect()}
+    counts = token_counts.count_tokens(frame, jobs.default_tokenizer()).select("doc_id", "n_tokens").collect()
+    assert counts[0].n_tokens > 4096 and found[0][1] == 4096
+    assert {i: total for i, (total, _) in found.items()} == dict(map(tuple, counts))
+
+
 def test_search_equals_all_products(spark):
     rnd = np.random.default_rng(1)
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.round(rnd.normal(size=(400, 8)), 1))]
