@@ -237,18 +237,13 @@ def drop_repeated_rows(spark: SparkSession, root: str, table: str = "registratio
     return loading.drop_repeated_rows(df)
 
 
-def full_refresh(spark: SparkSession, root: str, out_root: str | None = None,
-                 with_staff: bool = False) -> DataFrame:
+def full_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rebuild every table from its raw batch, writing only tables that break no rule.
 
     Output goes to ``out_root``, a new folder below the shared checkpoint
     folder by default.
-
-    ``with_staff`` also loads the coordinator tables, which are delivered
-    separately from the other eleven.
     """
-    names = model.LOAD_ORDER + (list(model.STAFF_TABLES) if with_staff else [])
-    batches = {n: read_table(spark, root, n) for n in names}
+    batches = {n: read_table(spark, root, n) for n in model.load_order(model.ALL_TABLES)}
     return loading.full_refresh(spark, batches, out_root or fresh_folder(spark, "refresh"))
 
 

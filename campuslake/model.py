@@ -185,9 +185,8 @@ EVENT_EQUIPMENT = Table(
                   ForeignKey("equipment_id", "equipment", "equipment_id")),
     ranges=(Range("quantity_assigned", 0, exclusive_minimum=True),))
 
-# Staff: coordinators and their assignments to events.  Declared like the
-# others, but delivered separately, so jobs over "all tables" cover the
-# eleven above and take these two only when they are given.
+# Staff: coordinators and their assignments to events.  A refresh loads them
+# with the eleven above; the constraint report covers only those eleven.
 COORDINATOR = Table(
     "coordinator",
     (_c("coordinator_id", "bigint", True), _c("name", "string", True, max_chars=100),

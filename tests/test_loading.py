@@ -140,8 +140,16 @@ def test_refresh_child_of_rejected_parent_is_rejected(spark, scratch):
     assert out["venue"].written and out["venue"].rows_written == 1
 
 
+def test_refresh_loads_all_thirteen_tables(spark, sf0001, scratch):
+    out = {r.table_name: r for r in jobs.full_refresh(spark, sf0001, scratch).collect()}
+    assert len(out) == 13 and set(out) == set(model.ALL_TABLES)
+    for name, r in out.items():
+        assert r.rows_read == read_table(spark, sf0001, name).count() > 0
+        assert spark.read.parquet(table_path(scratch, name)).count() == r.rows_written
+
+
 def test_resume_finishes_interrupted_refresh(spark, sf0001, scratch):
-    batches = {n: read_table(spark, sf0001, n) for n in model.LOAD_ORDER}
+    batches = {n: read_table(spark, sf0001, n) for n in model.ALL_TABLES}
     loading.full_refresh(spark, batches, scratch, stop_before="registration").collect()
     # half-written output of the interrupted table, without its completion log
     batches["registration"].limit(50).write.parquet(table_path(scratch, "registration"))
