@@ -4,9 +4,10 @@ Each source has a weight.  Its target is its share of all words by weight, but
 at most ``MAX_REPEATS`` times its own words; what that leaves over is shared by
 the other sources by weight, until no target is above its limit.
 
-The mix is made of equal blocks of words.  Sainte-Laguë apportionment gives
-whole blocks to the sources by the highest quotients ``target / (2 k + 1)``,
-and in the same way each source's blocks to its shards by their words.  Within
+Sainte-Laguë apportionment gives the words of the mix, as whole numbers, to the
+sources by the highest quotients ``target / (2 k + 1)``, and in the same way each
+source's words to its shards by their size.  So a source meets its target to about
+a word, however small it is against the whole.  Within
 a shard the documents lie in a seeded random order, end to end, as often as
 needed, and the shard's quota is taken from the front.
 """
@@ -25,7 +26,6 @@ from campuslake.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-BLOCKS = 1 << 20
 SHARD_WORDS = 500_000
 
 
@@ -71,16 +71,14 @@ def targets(sizes: np.ndarray, weights: np.ndarray, repeats: float = MAX_REPEATS
 
 
 def _plan_sources(weights: tuple[int, ...], shard_words: int):
-    """Targets and whole blocks of all sources; the table has one row per source."""
+    """Targets and whole words of all sources; the table has one row per source."""
     def plan(table: pd.DataFrame) -> pd.DataFrame:
         table = table.sort_values("source", na_position="last", ignore_index=True)
         w = np.array([weights[i % len(weights)] for i in range(len(table))])
         table["target"] = targets(table["source_size"].to_numpy(), w)
-        total = int(table["source_size"].sum())
-        table["block"] = max(1, total // BLOCKS)
-        table["blocks"] = apportion(table["target"].to_numpy(), total // max(1, total // BLOCKS))
+        table["words"] = apportion(table["target"].to_numpy(), int(table["source_size"].sum()))
         table["n_shards"] = table["source_size"] // shard_words + 1
-        return table[["source", "source_size", "target", "block", "blocks", "n_shards"]]
+        return table[["source", "source_size", "target", "words", "n_shards"]]
     return plan
 
 
@@ -88,7 +86,7 @@ def _plan_shards(table: pd.DataFrame) -> pd.DataFrame:
     """Words that each shard of one source gives to the mix."""
     table = table.sort_values("shard", ignore_index=True)
     size = table["shard_size"].to_numpy()
-    quota = apportion(size, int(table["blocks"].iloc[0])) * int(table["block"].iloc[0])
+    quota = apportion(size, int(table["words"].iloc[0]))
     table["quota"] = np.minimum(quota, MAX_REPEATS * size)
     return table[["source", "shard", "shard_size", "quota"]]
 
@@ -119,16 +117,16 @@ def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] =
         sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         .groupBy().applyInPandas(
             _plan_sources(weights, shard_words),
-            "source string, source_size long, target double, block long, blocks long, n_shards long"),
+            "source string, source_size long, target double, words long, n_shards long"),
         "mix-sources")
 
     def shard(n_shards: Column) -> Column:
         return F.pmod(F.xxhash64("place"), n_shards)
 
     dealt = (sizes.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-             .select("d.source", "size", "place", "block", "blocks",
+             .select("d.source", "size", "place", "words",
                      shard(F.col("n_shards")).alias("shard")))
-    quotas = (dealt.groupBy("source", "shard", "block", "blocks").agg(F.sum("size").alias("shard_size"))
+    quotas = (dealt.groupBy("source", "shard", "words").agg(F.sum("size").alias("shard_size"))
               .groupBy("source").applyInPandas(
                   _plan_shards, "source string, shard long, shard_size long, quota long")
               .filter("shard_size > 0")

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,16 @@ def test_source_mix(spark):
     assert source_mixing.mix_sources(frame.limit(0)).count() == 0
 
 
+def test_small_sources_of_a_large_corpus_meet_their_targets():
+    sizes = pd.DataFrame({"source": ["a", "b", "c", "d"], "source_size": [5_000_000_000, 700, 40, 1]})
+    plan = source_mixing._plan_sources((5, 2, 1), 500_000)(sizes)
+    given = [source_mixing._plan_shards(pd.DataFrame({
+        "source": [p.source], "shard": [0], "shard_size": [p.source_size], **{
+            c: [getattr(p, c)] for c in plan.columns if c not in ("source", "source_size")}}))["quota"][0]
+        for p in plan.itertuples()]
+    assert np.abs(np.array(given) - plan["target"]).max() <= 1
+
+
 def test_targets_stop_at_the_limit():
     assert source_mixing.targets([1, 99], [5, 2]).tolist() == [3, 97]
 
