@@ -43,8 +43,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's shard of eight with near-equal bytes, and its slot there."""
-    return sharding.assign_shards(read(spark, root, "documents"), n_shards=8).select(
+    """Every document's shard of eight with near-equal bytes and tokens, and its slot there."""
+    documents = read(spark, root, "documents").select("doc_id", "text")
+    return sharding.assign_shards(token_counts.count_tokens(documents, default_tokenizer()), n_shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "n_words")
 

@@ -57,12 +57,13 @@ def _size_class(size: Column) -> Column:
 
 
 def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
-                  key: str = "doc_id") -> DataFrame:
-    """Return (key, size, text_crc32, n_words, shard, slot), one row per document.
+                  key: str = "doc_id", tokens: str = "n_tokens") -> DataFrame:
+    """Return (key, size, text_crc32, n_words, n_tokens, shard, slot), one row per document.
 
-    ``size`` is the text's UTF-8 bytes plus 1, ``n_words`` stands for tokens,
-    ``slot`` counts the documents of a shard from 0 without gaps.  A missing
-    text has size 1 and no words, and forms one group with empty texts.  A
+    ``size`` is the text's UTF-8 bytes plus 1, ``n_tokens`` the column
+    ``tokens`` of the input (none if missing).  ``slot`` counts the documents of a
+    shard from 0 without gaps.  A missing text has size 1 and no words, and forms
+    one group with empty texts.  A
     repeated key is placed like any other row.  Other columns are dropped; join
     them back by ``key``.
     """
@@ -72,12 +73,13 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
         (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         F.regexp_count(body, F.lit(NOT_BLANK + "+")).cast("long").alias("n_words"),
+        F.coalesce(F.col(tokens), F.lit(0)).cast("long").alias("n_tokens"),
         F.xxhash64(body).alias("text_hash"),
     ), "shard-sizes")
-    sums = [F.sum("size").alias("size"), F.sum("n_words").alias("n_words"),
+    sums = [F.sum("size").alias("size"), F.sum("n_tokens").alias("n_tokens"),
             F.count(F.lit(1)).alias("n_rows")]
     total = rows.agg(*sums).first()
-    totals = {c: max(total[c] or 0, 1) for c in ("size", "n_words", "n_rows")}
+    totals = {c: max(total[c] or 0, 1) for c in ("size", "n_tokens", "n_rows")}
 
     large = F.lit(False)
     pieces = F.lit(1)
@@ -90,14 +92,14 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
 
     # bounded by 3 * BUNDLES rows, see above
     named = rows.join(F.broadcast(own), "text_hash", "left").select(
-        "key", "size", "text_crc32", "n_words", "text_hash",
+        "key", "size", "text_crc32", "n_words", "n_tokens", "text_hash",
         F.when(F.col("pieces").isNotNull(), F.col("text_hash")).alias("own_text"),
         F.when(F.col("pieces").isNotNull(), F.pmod(F.xxhash64("key", F.lit(1)), "pieces"))
         .otherwise(_size_class(F.col("size")) * (BUNDLES // LENGTH_CLASSES)
                    + F.pmod("text_hash", F.lit(BUNDLES // LENGTH_CLASSES))).cast("int").alias("part"))
     # bounded: BUNDLES bundles, 3 * BUNDLES texts, PIECES pieces of at most 3 * n_shards of them
     items = named.groupBy("own_text", "part").agg(*sums).orderBy("own_text", "part").collect()
-    shards = pack(np.array([(i.size, i.n_words, i.n_rows) for i in items], dtype=np.float64)
+    shards = pack(np.array([(i.size, i.n_tokens, i.n_rows) for i in items], dtype=np.float64)
                   .reshape(-1, 3), n_shards)
     places = documents.sparkSession.createDataFrame(
         [(i.own_text, i.part, int(shard)) for i, shard in zip(items, shards)],
@@ -105,7 +107,7 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
     placed = (named.alias("n").join(
         F.broadcast(places.alias("p")),
         F.col("n.own_text").eqNullSafe(F.col("p.own_text")) & (F.col("n.part") == F.col("p.part")))
-        .select("key", "size", "text_crc32", "n_words", "shard",
+        .select("key", "size", "text_crc32", "n_words", "n_tokens", "shard",
                 F.pmod(F.xxhash64("key"), F.lit(CELLS)).cast("int").alias("cell")))
     return number_slots(placed).withColumnRenamed("key", key)
 

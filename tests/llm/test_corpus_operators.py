@@ -65,7 +65,7 @@ def test_quality_measures(spark):
 
 def test_shards(spark):
     rows = [(i, "copy" if i % 3 == 0 else f"{i} " * (i % 40 + 1)) for i in range(3000)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_tokens", F.length("text"))
     found = sharding.assign_shards(frame, 4).collect()
     assert Counter(r.doc_id for r in found) == Counter(range(3000))
     shards = defaultdict(list)
@@ -83,6 +83,17 @@ def test_shards(spark):
     assert sharding.assign_shards(frame.limit(0)).count() == 0
 
 
+def test_shards_balance_tokens(spark):
+    # made up: texts of one word and equal length, few of which hold nearly all tokens
+    rows = [(i, f"text{i:05}", 1000 if i % 75 == 0 else 1) for i in range(3000)]
+    tokens = Counter()
+    for r in sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string, n_tokens int"), 4).collect():
+        tokens[r.shard] += r.n_tokens
+    total = sum(n for _, _, n in rows)
+    assert sum(tokens.values()) == total
+    assert all(abs(tokens[s] - total / 4) < 0.02 * total for s in range(4))
+
+
 def test_apportionment_follows_highest_quotients():
     rnd = np.random.default_rng(3)
     for seats in (0, 1, 7, 100):
