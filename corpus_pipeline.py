@@ -30,14 +30,16 @@ def drop_low_scores(spark: SparkSession, documents: DataFrame, root: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = stored(near_duplicates.find_groups(documents), "pipeline-groups")
-    copies = groups.filter("doc_id != component_id").select("doc_id")
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    first = documents.join(copies, "doc_id", "left_anti")
-    once = first.join(repeated, "doc_id", "left_anti")
-    again = first.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(again).select(*documents.columns)
+    """Keep one document of each group of near copies: the smallest id, missing ids last.
+
+    Rows are told apart by a stored number, as ids may be missing or repeated.
+    """
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                    F.monotonically_increasing_id().alias("row"))
+    ranked = stored(documents.withColumn("_rank", rank), "pipeline-rows")
+    copies = near_duplicates.find_groups(ranked, key="_rank").filter("_rank.row != component_id.row")
+    return ranked.join(copies.select(F.col("_rank.row").alias("_copy")),
+                       F.col("_rank.row") == F.col("_copy"), "left_anti").select(*documents.columns)
 
 
 def mix_by_source(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
