@@ -12,6 +12,9 @@ Each module holds one operator that takes DataFrames and returns a DataFrame:
 * ``quality_rules``      rule-based text filters
 * ``chat_format``        conversations rendered through a template
 * ``url_rules``          URL filters, listed and learned
+* ``periodic_runs``      stretches that repeat with a period, and texts without them
+* ``fingerprints``       groups of texts with nearly equal SimHash fingerprints
+* ``phrases``            phrases that occur together more than their parts suggest
 
 ``jobs`` runs each of them on stored tables.  Nothing outside this folder
 imports it.

@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm import (near_duplicates, quality_model, quality_rules, sequence_packing, sharding,
-                            source_mixing, token_counts, url_rules, vector_search)
+from campuslake.llm import (fingerprints, near_duplicates, phrases, quality_model, quality_rules,
+                            sequence_packing, sharding, source_mixing, token_counts, url_rules,
+                            vector_search)
 from campuslake.llm.storage import read
 
 TOKENIZER = "word_bpe_49k.json"
@@ -85,3 +86,13 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     labels = read(spark, root, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
     learned = url_rules.learn_rules(pages.join(labels, F.col("page_id") == F.col("doc_id")))
     return url_rules.judge_urls(pages, learned)
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most four bits."""
+    return fingerprints.group_by_fingerprint(read(spark, root, "documents"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.find_phrases(read(spark, root, "documents"))

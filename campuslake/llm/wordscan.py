@@ -75,10 +75,12 @@ class Words:
         return mix((sums[self.end] - sums[self.start]) * down[self.start])
 
 
-def slices(column: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) -> Iterator[Words]:
+def slices(column: pa.Array, lower: bool = False, limit: int = SLICE_BYTES,
+           word_byte: np.ndarray = _WORD_BYTE) -> Iterator[Words]:
     """Scan a string column in slices of about ``limit`` bytes; a longer text is a slice by itself.
 
-    Missing texts have no words.  ``lower`` turns A-Z into a-z first.
+    Missing texts have no words.  ``lower`` turns A-Z into a-z first.  ``word_byte`` tells
+    for each of the 256 bytes whether it belongs to words; only ASCII ones may not.
     """
     column = column.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[
@@ -93,7 +95,7 @@ def slices(column: pa.Array, lower: bool = False, limit: int = SLICE_BYTES) -> I
             data = _LOWER[data]
         text_start = offsets[i:j + 1] - offsets[i]
         inside = np.zeros(len(data) + 1, dtype=bool)
-        inside[:-1] = _WORD_BYTE[data]
+        inside[:-1] = word_byte[data]
         before = np.zeros(len(data) + 1, dtype=bool)
         before[1:] = inside[:-1]
         before[text_start] = False      # a text's first word starts there, also without a blank
