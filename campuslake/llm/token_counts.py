@@ -19,6 +19,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -126,6 +127,19 @@ class PieceCounter:
         return [sum(map(look, p)) for p in pieces]
 
 
+@lru_cache(maxsize=2)
+def _counter(path: str, split: bool) -> Callable[[list[str | None]], list[int]]:
+    """Counts tokens of texts by the tokenizer in ``path``.
+
+    One counter serves all tasks of a worker process, so that the pieces it knows
+    are not encoded again by the next task.
+    """
+    encode = length_function(path)
+    if split:
+        return PieceCounter(encode)
+    return lambda texts: [n for batch in _batches((t or "" for t in texts), BATCH_BYTES) for n in encode(batch)]
+
+
 def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
                  column: str = "n_tokens") -> DataFrame:
     """Add the token count of ``text`` as a long column; all other columns stay.
@@ -139,9 +153,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, text: str = "text",
     documents.sparkSession.sparkContext.addFile(tokenizer_path)
 
     def lengths(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = length_function(SparkFiles.get(name))
-        count = PieceCounter(encode) if split else lambda texts: [
-            n for batch in _batches((t or "" for t in texts), BATCH_BYTES) for n in encode(batch)]
+        count = _counter(SparkFiles.get(name), split)
         for texts in columns:
             yield pa.array(count(texts.to_pylist()), type=pa.int64())
 
