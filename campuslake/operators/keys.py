@@ -1,71 +1,49 @@
 """Consecutive surrogate keys, as an identity column assigns them.
 
-``assign_keys`` numbers rows start, start+1, ... in ascending order of an
-order column, without gaps; rows sharing an order value get consecutive keys
-in any order among themselves.  The plain ``row_number() OVER (ORDER BY x)``
-moves every row into one partition; here no task ever holds more than one
-input partition's rows of a single order value:
-
-1. Tag each row with its input partition and position (both fixed for a file
-   scan or a checkpointed frame, so a recomputed task reproduces them).
-2. Count rows per (order value, input partition): a partial aggregate, so a
-   value repeated across the whole table becomes at most one row per partition.
-3. Cut the order values into ranges at approximate quantiles of the input
-   (a monotonic bucket function with literal boundaries), prefix-sum the range
-   totals (one row per range) and, inside each range, the counts per (value,
-   partition).
-4. Join the start of each (value, partition) back to its rows and add the
-   row's position among them.
+``assign_keys`` numbers rows start, start+1, ... in ascending order of the given
+columns, without gaps; rows equal in them get consecutive keys in any order among
+themselves.  The plain ``row_number() OVER (ORDER BY x)`` moves every row into one
+partition.  Here the rows are sorted into ranges and stored once, each with its
+range and its place there.  A row's key is its place plus the number of rows in
+earlier ranges, which takes one small row per range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from campuslake.session import fresh_folder
 
-def _bucket_of(value: Column, boundaries: list) -> Column:
-    """Index of the range holding ``value``; NULL values come first."""
-    expr = F.when(value.isNull(), F.lit(-1))
-    for i, b in enumerate(boundaries):
-        expr = expr.when(value < F.lit(b), F.lit(i))
-    return expr.otherwise(F.lit(len(boundaries)))
+_PLACE_BITS = (1 << 33) - 1     # monotonically_increasing_id keeps a row's place in its lower 33 bits
 
 
-def assign_keys(df: DataFrame, order_col: str, key_name: str = "surrogate_key",
+def assign_keys(df: DataFrame, order_by: str | list[str], key_name: str = "surrogate_key",
                 start: int = 1, ranges: int | None = None) -> DataFrame:
-    spark = df.sparkSession
-    ranges = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = (df.withColumn("_part", F.spark_partition_id())
-            .withColumn("_pos", F.monotonically_increasing_id()))
-    groups = rows.groupBy(order_col, "_part").agg(F.count(F.lit(1)).alias("_n"))
-
-    probs = [i / ranges for i in range(1, ranges)]
-    # boundaries from the raw order values: one pass over the input, balanced by rows
-    cuts = df.approxQuantile(order_col, probs, 1.0 / (10 * ranges)) if probs else []
-    boundaries = sorted(set(cuts))
-    grouped = groups.withColumn("_range", _bucket_of(F.col(order_col), boundaries))
-
-    totals = grouped.groupBy("_range").agg(F.sum("_n").alias("_range_rows"))
-    before_range = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per range: bounded by ``ranges``
-    offsets = F.broadcast(totals.select(
-        "_range", F.coalesce(F.sum("_range_rows").over(before_range), F.lit(0))
-        .alias("_range_offset")))
-    before_group = (Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_first(), "_part")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    starts = (grouped.join(offsets, "_range")
-              .select(order_col, "_part",
-                      (F.lit(start) + F.col("_range_offset")
-                       + F.coalesce(F.sum("_n").over(before_group), F.lit(0))).alias("_start")))
-
-    in_group = Window.partitionBy(order_col, "_part").orderBy("_pos")
-    starts = starts.withColumnRenamed(order_col, "_order").withColumnRenamed("_part", "_spart")
-    keyed = rows.join(starts, rows[order_col].eqNullSafe(starts["_order"])
-                      & (rows["_part"] == starts["_spart"])).drop("_order", "_spart")
-    return (keyed.withColumn(key_name, (F.col("_start") + F.row_number().over(in_group) - 1)
-                             .cast("long"))
-            .drop("_part", "_pos", "_start"))
+    """Add ``key_name``: the row's number in the order of ``order_by``, missing values first.
+
+    The numbered rows are stored below the shared checkpoint folder, so reading
+    the result again gives the same keys.  ``ranges`` is the number of ranges, by
+    default that of shuffle partitions.
+    """
+    columns = [order_by] if isinstance(order_by, str) else order_by
+    # the arrival number splits a value that a large share of all rows has
+    order = [F.col(c).asc_nulls_first() for c in columns] + [F.col("_arrival")]
+    split = [ranges, *order] if ranges else order
+    placed = (df.withColumn("_arrival", F.monotonically_increasing_id())
+              .repartitionByRange(*split).sortWithinPartitions(*order).drop("_arrival")
+              .withColumns({"_range": F.spark_partition_id(),
+                            "_place": F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)}))
+    folder = fresh_folder(df.sparkSession, "keyed")
+    placed.write.parquet(folder)
+    rows = df.sparkSession.read.schema(placed.schema).parquet(folder)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_range").agg((F.max("_place") + 1).alias("_rows"))
+    # one row per range: bounded by the number of partitions
+    offsets = F.broadcast(sizes.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    return (rows.join(offsets, "_range")
+            .withColumn(key_name, (F.col("_before") + F.col("_place") + start).cast("long"))
+            .select(*df.columns, key_name))
 
 
 def next_key_after(stored: DataFrame, key_name: str) -> int:

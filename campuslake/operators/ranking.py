@@ -13,57 +13,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campuslake.session import ensure_checkpoint_dir
+#: Score intervals for each doubling of the score; an interval is one task's share of a histogram.
+INTERVALS = 1024
 
-# Largest histogram ranked inside one task; beyond it ranks are computed per range partition.
-LOCAL_HISTOGRAM_LIMIT = 1_000_000
 
+def _interval(score: str) -> Column:
+    """A whole number that never falls when the score rises; NULL for a missing score.
 
-def rank_by_score(df: DataFrame, score: str, rank_name: str,
-                  local_limit: int = LOCAL_HISTOGRAM_LIMIT) -> DataFrame:
+    There are at most about four million numbers, whatever the scores.
+    """
+    value = F.col(score).cast("double")
+    size = F.floor(F.log2(F.least(F.abs(value), F.lit(1.7976931348623157e308))) * INTERVALS) + 1200 * INTERVALS
+    return (F.when(F.isnan(value), 1 << 40).when(value > 0, size).when(value < 0, -size)
+            .when(value == 0, 0))
+
+
+def rank_by_score(df: DataFrame, score: str, rank_name: str) -> DataFrame:
     """Add ``rank_name`` = 1 + number of rows with a strictly greater ``score``.
 
     Ties share a rank and leave gaps; NULL scores rank after every non-null
-    score.  ``df`` is checkpointed once (to the shared checkpoint folder), so
-    its upstream is computed a single time although it is read twice.
+    score.  Distinct scores are numbered inside intervals, and a running sum over
+    the intervals gives the rows before each, so no task sees more than one
+    interval's scores.  The result is a plain query plan: nothing is run or stored
+    here, and a view of it follows its sources.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = df.checkpoint(eager=True)
-    hist = rows.groupBy(score).agg(F.count(F.lit(1)).alias("_rows"))
-    distinct_scores = hist.count()
-    if distinct_scores <= local_limit:
-        before = Window.orderBy(F.col(score).desc_nulls_last()).rowsBetween(
-            Window.unboundedPreceding, -1)
-        ranks = hist.select(
-            F.col(score).alias("_score"),
-            (F.coalesce(F.sum("_rows").over(before), F.lit(0)) + 1).cast("long").alias(rank_name))
-        # at most local_limit rows of two columns: safe to send to every task
-        ranks = F.broadcast(ranks)
-    else:
-        ranks = _ranks_by_range(hist, score, rank_name)
-    joined = rows.join(ranks, rows[score].eqNullSafe(ranks["_score"]), "inner")
-    return joined.drop("_score")
-
-
-def _ranks_by_range(hist: DataFrame, score: str, rank_name: str) -> DataFrame:
-    """Rank a large histogram: range-partition by score, offset each partition by
-    the rows of the partitions before it, rank locally inside each partition."""
-    spark = hist.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (hist.repartitionByRange(parts, F.col(score).desc_nulls_last())
-               .withColumn("_part", F.spark_partition_id()))
-    sizes = ordered.groupBy("_part").agg(F.sum("_rows").alias("_part_rows"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # one row per partition: bounded by the partition count
-    offsets = F.broadcast(sizes.select(
-        "_part", F.coalesce(F.sum("_part_rows").over(earlier), F.lit(0)).alias("_offset")))
-    local = Window.partitionBy("_part").orderBy(F.col(score).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return ordered.join(offsets, "_part").select(
-        F.col(score).alias("_score"),
-        (F.col("_offset") + F.coalesce(F.sum("_rows").over(local), F.lit(0)) + 1)
-        .cast("long").alias(rank_name))
+    hist = df.groupBy(F.col(score).alias("_score")).agg(F.count(F.lit(1)).alias("_rows"))
+    hist = hist.withColumn("_interval", _interval("_score"))
+    before = lambda window, order, rows: F.coalesce(
+        F.sum(rows).over(window.orderBy(order.desc_nulls_last()).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0))
+    intervals = hist.groupBy("_interval").agg(F.sum("_rows").alias("_all"))
+    intervals = intervals.select(F.col("_interval").alias("_same"),
+                                 before(Window.partitionBy(), F.col("_interval"), "_all").alias("_above"))
+    ranks = (hist.withColumn("_within", before(Window.partitionBy("_interval"), F.col("_score"), "_rows"))
+             .join(intervals, F.col("_interval").eqNullSafe(F.col("_same")))
+             .select("_score", (F.col("_above") + F.col("_within") + 1).cast("long").alias(rank_name)))
+    return df.join(ranks, df[score].eqNullSafe(ranks["_score"])).drop("_score")
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.columns import minutes_between, truncated_average
 from campuslake.operators.ranking import rank_by_score
+from campuslake.session import ensure_checkpoint_dir
+from campuslake.sources.tables import read_table, table_path
 
 EVENT_RANKING_COLUMNS = ["Event_id", "EventName", "organizer_id", "OrganizerName",
                          "AverageRating", "TotalFeedbacks", "RateRank"]
@@ -174,6 +176,53 @@ def register_report_views(spark: SparkSession, events: DataFrame, feedback: Data
         "SELECT 'student_profile' AS view_name, count(*) AS row_count FROM student_profile")
 
 
+# The event ranking as a view over stored tables.  Spark keeps the text and plans it anew
+# for every reading, so files stored later are seen.  Means are whole numbers: one row each.
+LIVE_RANKING_VIEW = """
+CREATE OR REPLACE TEMPORARY VIEW {view} AS
+WITH stats AS (
+  SELECT event_id, CAST(sum(rating) div nullif(count(rating), 0) AS INT) AS AverageRating,
+         count(*) AS TotalFeedbacks
+  FROM parquet.`{feedback}` GROUP BY event_id),
+scores AS (
+  SELECT event_id AS Event_id, title AS EventName, organizer_id, name AS OrganizerName,
+         AverageRating, TotalFeedbacks
+  FROM stats JOIN parquet.`{campus_event}` USING (event_id) JOIN parquet.`{organizer}` USING (organizer_id)),
+places AS (
+  SELECT AverageRating AS mean, 1 + coalesce(sum(count(*)) OVER (
+           ORDER BY AverageRating DESC NULLS LAST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS RateRank
+  FROM scores GROUP BY AverageRating)
+SELECT scores.*, RateRank FROM scores JOIN places ON AverageRating <=> mean
+"""
+
+
+def publish_live_ranking(spark: SparkSession, root: str, view: str = "event_ranking") -> None:
+    """Publish the event ranking over the tables stored below ``root`` as a temporary view.
+
+    Every reading of the view shows the ranking of what is stored at that moment.
+    """
+    names = ("campus_event", "feedback", "organizer")
+    for name in names:
+        read_table(spark, root, name)       # raises if the stored columns are not the declared ones
+    spark.sql(LIVE_RANKING_VIEW.format(view=view, **{n: table_path(root, n) for n in names}))
+
+
+def ranking_after_feedback(new_feedback: DataFrame, root: str) -> DataFrame:
+    """Store ``new_feedback`` below ``root`` and compare the published ranking before and after.
+
+    Returns (Event_id, rank_before, rank_after) for every event ranked now;
+    ``rank_before`` is missing for an event that had no feedback.
+    """
+    spark = new_feedback.sparkSession
+    ensure_checkpoint_dir(spark)
+    publish_live_ranking(spark, root)
+    before = spark.table("event_ranking").select("Event_id", F.col("RateRank").alias("rank_before")).checkpoint()
+    new_feedback.write.mode("append").parquet(table_path(root, "feedback"))
+    after = spark.table("event_ranking").select("Event_id", F.col("RateRank").alias("rank_after"))
+    return after.join(before, "Event_id", "left").select("Event_id", "rank_before", "rank_after")
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 _RATED = """
   FROM campus_event e JOIN feedback f ON e.event_id = f.event_id

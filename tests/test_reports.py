@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from campuslake import jobs
 from campuslake.operators.ranking import rank_by_score
+from campuslake.sources.tables import read_table, table_path
 from campuslake.plans import computed, reports
 from tests.oracle import assert_same
 
@@ -41,15 +42,33 @@ def test_truncated_mean_and_rank_with_ties(spark):
     assert got == {1: (5, 1, 1), 2: (5, 1, 1), 3: (4, 2, 3), 4: (None, 1, 4)}
 
 
-def test_rank_by_range_partitions_matches_window_rank(spark):
+def test_ranks_match_a_plain_window(spark):
     from pyspark.sql import Window
-    df = spark.createDataFrame([(i, (i * 7919) % 23 if i % 11 else None) for i in range(300)],
-                               "id long, score int")
-    local = {r.id: r.rk for r in rank_by_score(df, "score", "rk").collect()}
-    ranged = {r.id: r.rk for r in rank_by_score(df, "score", "rk", local_limit=0).collect()}
-    window = {r.id: r.rk for r in df.select(
-        "id", F.rank().over(Window.orderBy(F.col("score").desc_nulls_last())).alias("rk")).collect()}
-    assert local == window == ranged
+    special = [0.0, -0.0, 1e-320, -1e-320, 1e308, float("inf"), float("-inf"), float("nan"), None]
+    scores = special * 2 + [s * (i * 7919 % 101) / 7 for i in range(300) for s in (1, -1)] + [4.5 + i * 1e-9 for i in range(50)]
+    for kind in ("double", "decimal(20,3)", "int"):
+        kept = [s for s in scores if kind == "double" or s is None or abs(s) < 1e6]
+        df = spark.createDataFrame(list(enumerate(kept)), "id long, score double").withColumn(
+            "score", F.col("score").cast(kind))
+        ranked = {r.id: r.rk for r in rank_by_score(df, "score", "rk").collect()}
+        window = {r.id: r.rk for r in df.select(
+            "id", F.rank().over(Window.orderBy(F.col("score").desc_nulls_last())).alias("rk")).collect()}
+        assert ranked == window
+
+
+def test_published_ranking_follows_stored_feedback(spark, scratch):
+    """Feedback and names are made up."""
+    _events(spark, 3).write.parquet(table_path(scratch, "campus_event"))
+    spark.createDataFrame([(1, "club", "Org")], ORGANIZER_DDL).write.parquet(table_path(scratch, "organizer"))
+    old = spark.createDataFrame([(1, 1, 1, 4, None), (2, 2, 1, 5, None)], FEEDBACK_DDL)
+    old.write.parquet(table_path(scratch, "feedback"))
+    new = spark.createDataFrame([(3, 2, 2, 2, None), (4, 3, 1, None, None)], FEEDBACK_DDL)
+    moved = {tuple(r) for r in reports.ranking_after_feedback(new, scratch).collect()}
+    assert moved == {(1, 2, 1), (2, 1, 2), (3, None, 3)}
+    # stored by someone else, without publishing the view again
+    new.write.mode("append").parquet(table_path(scratch, "feedback"))
+    tables = [read_table(spark, scratch, n) for n in ("campus_event", "feedback", "organizer")]
+    assert sorted(spark.table("event_ranking").collect()) == sorted(reports.event_ranking(*tables).collect())
 
 
 def test_named_views(spark, sf0001):
