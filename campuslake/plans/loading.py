@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from campuslake import model
 from campuslake.plans import quality
+from campuslake.session import stored
 from campuslake.sources.tables import declared_schema, spark_type, table_path
 
 REFRESH_COLUMNS = "table_name string, rows_read bigint, violations bigint, written boolean, " \
@@ -44,28 +45,40 @@ def conform_text_batch(df: DataFrame, table_name: str) -> DataFrame:
                        for c in spec.columns])
 
 
+def with_defaults(df: DataFrame, table_name: str, load_date: dt.date | None = None) -> DataFrame:
+    """Add every omitted declared column to ``df``: its default if it has one, else NULL."""
+    spec, out = model.table(table_name), {}
+    for c in spec.columns:
+        if c.name in df.columns:
+            continue
+        default = spec.defaults.get(c.name)
+        value = F.lit(default)
+        if default == "load_date":
+            value = F.lit(load_date) if load_date else F.current_date()
+        out[c.name] = value.cast(spark_type(c.dtype))
+    return df.withColumns(out)
+
+
 def apply_defaults(df: DataFrame, table_name: str, load_date: dt.date | None = None) -> DataFrame:
-    """Add every omitted declared column: its default if it has one, else NULL.
+    """The declared columns in table order, omitted ones filled with their default or NULL.
 
     Only omitted columns are filled; a column present with NULL values stays
     NULL and is rejected by the not-null rule.  ``load_date`` defaults to the
     current date of the session.
     """
     spec = model.table(table_name)
-    out = []
-    for c in spec.columns:
-        if c.name in df.columns:
-            out.append(F.col(c.name))
-            continue
-        default = spec.defaults.get(c.name)
-        if default == "load_date":
-            value = F.lit(load_date) if load_date else F.current_date()
-        elif default is not None:
-            value = F.lit(default)
-        else:
-            value = F.lit(None)
-        out.append(value.cast(spark_type(c.dtype)).alias(c.name))
-    return df.select(*out)
+    return with_defaults(df, table_name, load_date).select(
+        *[F.col(c.name).cast(spark_type(c.dtype)) for c in spec.columns])
+
+
+def as_stored(df: DataFrame, table_name: str) -> DataFrame:
+    """The table's columns as they are stored: decimals rounded half away from zero to their width.
+
+    Only for rows that passed the type rules; other values may not fit.
+    """
+    return df.select(*[
+        F.round(c.name, c.stored_decimal[1]).cast("decimal({},{})".format(*c.stored_decimal)).alias(c.name)
+        if c.stored_decimal else F.col(c.name) for c in model.table(table_name).columns])
 
 
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
@@ -78,13 +91,13 @@ def drop_repeated_rows(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- appends
-def _registration_batch_violations(batch: DataFrame, stored: DataFrame,
+def _registration_batch_violations(batch: DataFrame, tickets: DataFrame,
                                    parents: dict[str, DataFrame]) -> DataFrame:
     spec = model.table("registration")
     parts = [quality.row_violations(batch, spec)]
     # key uniqueness within the batch and against the stored rows
     parts += quality.key_violations(batch, spec, ("primary_key",))
-    clash = batch.join(stored.select("registration_id"), "registration_id", "left_semi")
+    clash = batch.join(tickets.select("registration_id"), "registration_id", "left_semi")
     parts.append(clash.select(F.lit(spec.name).alias("table_name"),
                               F.lit(model.rule_name("primary_key", "registration_id")).alias("rule"),
                               quality.row_key(spec).alias("row_key")))
@@ -103,13 +116,14 @@ def validated_append(batch: DataFrame, stored_path: str, events: DataFrame,
     appended, rows_after.  A rejected batch leaves the stored files untouched.
     """
     spark = batch.sparkSession
-    stored = spark.read.schema(declared_schema("registration")).parquet(stored_path)
-    batch = batch.select(*model.table("registration").column_names)
-    bad = _registration_batch_violations(batch, stored,
+    tickets = spark.read.schema(declared_schema("registration")).parquet(stored_path)
+    # checked and written rows are the same, whatever the batch is computed from
+    batch = stored(batch.select(*model.table("registration").column_names), "append")
+    bad = _registration_batch_violations(batch, tickets,
                                          {"campus_event": events, "student": students})
     violations = bad.count()
     batch_rows = batch.count()
-    stored_rows = stored.count()
+    stored_rows = tickets.count()
     appended = violations == 0
     if appended:
         batch.write.mode("append").parquet(stored_path)
@@ -119,7 +133,8 @@ def validated_append(batch: DataFrame, stored_path: str, events: DataFrame,
 
 
 # ---------------------------------------------------------------- refreshes
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         df = reader.parquet(path)
@@ -139,7 +154,7 @@ def _log_path(out_root: str, name: str) -> str:
 
 
 def _completed(spark: SparkSession, out_root: str, name: str, run_id: str):
-    log = _read_or_none(spark, _log_path(out_root, name))
+    log = read_or_none(spark, _log_path(out_root, name))
     if log is None:
         return None
     rows = log.collect()   # one row per table
@@ -153,7 +168,7 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
     run_path = _log_path(out_root, "_run")
     run_id = None
     if resume:
-        run = _read_or_none(spark, run_path)
+        run = read_or_none(spark, run_path)
         run_id = run.first()["run_id"] if run is not None else None
     if run_id is None:
         resume = False
@@ -177,8 +192,8 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
         bad = quality.violations({name: batch}, parents=parents)
         rows_read, violations = batch.count(), bad.count()
         accepted = violations == 0
-        out = batch if accepted else spark.createDataFrame([], batch.schema)
-        out.write.mode("overwrite").parquet(table_path(out_root, name))
+        out = batch if accepted else batch.limit(0)
+        as_stored(out, name).write.mode("overwrite").parquet(table_path(out_root, name))
         row = {"table_name": name, "rows_read": rows_read, "violations": violations,
                "written": accepted, "rows_written": rows_read if accepted else 0}
         spark.createDataFrame(
@@ -194,8 +209,8 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
             for name, row in zip(current, pool.map(load_one, current)):
                 done[name] = row
         for name in current:
-            written[name] = spark.read.schema(batches[name].select(
-                *model.table(name).column_names).schema).parquet(table_path(out_root, name))
+            written[name] = spark.read.schema(declared_schema(name, loaded=True)).parquet(
+                table_path(out_root, name))
     results = [tuple(done[n][k] for k in ("table_name", "rows_read", "violations", "written",
                                            "rows_written")) for n in names]
     return spark.createDataFrame(results, REFRESH_COLUMNS)
@@ -208,8 +223,8 @@ def full_refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: s
     Each batch is checked with every declared rule; references are checked
     against the parent rows written in this same refresh, so a rejected parent
     makes each referencing child row a violation.  A table is written only
-    when it has no violation; a rejected table is stored empty.  Stored rows
-    are the input rows unchanged.  Returns one row per table.
+    when it has no violation; a rejected table is stored empty.  Stored text
+    is unchanged; decimals are rounded to their stored width.  Returns one row per table.
 
     Tables of one load level never refer to each other, so their validation
     and write jobs are submitted together from a small thread pool; a level

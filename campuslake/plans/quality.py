@@ -90,6 +90,26 @@ def row_rules(spec: model.Table, kinds=ROW_KINDS) -> list[tuple[str, Column]]:
     return rules
 
 
+def broken_row_rules(spec: model.Table, kinds=ROW_KINDS) -> Column:
+    """Names of the row rules that a row breaks, as an array."""
+    names = [F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in row_rules(spec, kinds)]
+    return F.array_compact(F.array(*names)) if names else F.array().cast("array<string>")
+
+
+def unreadable_text(spec: model.Table, columns: list[str]) -> Column:
+    """Names of the type rules that a row of text breaks: values that do not convert."""
+    names = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(spec.column(c).dtype).isNull(),
+                    F.lit(model.rule_name("type_bounds", c))) for c in columns]
+    return F.array_compact(F.array(*names))
+
+
+def broken_references(df: DataFrame, spec: model.Table, parents: dict[str, DataFrame], row: str) -> DataFrame:
+    """(row, rule) for every reference of ``df`` that names no parent; ``row`` identifies its rows."""
+    parts = [orphans(df, fk.column, parents[fk.parent], fk.parent_key)
+             .select(row, F.lit(model.rule_name("foreign_key", fk.column)).alias("rule")) for fk in spec.foreign_keys]
+    return reduce(DataFrame.union, parts) if parts else df.select(row, F.lit("").alias("rule")).limit(0)
+
+
 def row_violations(df: DataFrame, spec: model.Table, kinds=ROW_KINDS) -> DataFrame | None:
     rules = row_rules(spec, kinds)
     if not rules:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -41,14 +42,16 @@ def spark_type(dtype: str) -> T.DataType:
     raise ValueError(f"unsupported declared type {dtype}")
 
 
-def declared_schema(name: str) -> T.StructType:
-    return T.StructType([T.StructField(c.name, spark_type(c.dtype), True)
-                         for c in model.table(name).columns])
+def declared_schema(name: str, loaded: bool = False) -> T.StructType:
+    """The columns of a raw batch, or of the loaded table, whose decimals may be narrower."""
+    return T.StructType([
+        T.StructField(c.name, T.DecimalType(*c.stored_decimal) if loaded and c.stored_decimal
+                      else spark_type(c.dtype), True) for c in model.table(name).columns])
 
 
-def check_schema(name: str, actual: T.StructType) -> None:
+def check_schema(name: str, actual: T.StructType, loaded: bool = False) -> None:
     """Raise when ``actual`` lacks a declared column or stores it with another type."""
-    expected = declared_schema(name)
+    expected = declared_schema(name, loaded)
     found = {f.name: f.dataType for f in actual.fields}
     problems = []
     for f in expected.fields:
@@ -61,15 +64,22 @@ def check_schema(name: str, actual: T.StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, loaded: bool = False) -> DataFrame:
     """Read one declared table, verified against its declaration.
 
-    The schema comes from the Parquet footer (not from sampling rows), is
-    checked against the declaration, and the columns are selected in declared
-    order so later column pruning reaches the scan.
+    The schema comes from the Parquet footers of all part files (not from sampling
+    rows), is checked against the declaration, and the columns are selected in
+    declared order so later column pruning reaches the scan.  ``loaded`` tells that
+    the table was written by a refresh, not received as a raw batch.
     """
-    df = spark.read.parquet(table_path(root, name))
-    check_schema(name, df.schema)
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    if len(df.inputFiles()) > 1:
+        try:
+            df = spark.read.option("mergeSchema", True).parquet(path)
+        except PySparkException as e:
+            raise SchemaMismatch(f"table {name}: part files store a column with different types") from e
+    check_schema(name, df.schema, loaded)
     return df.select(*model.table(name).column_names)
 
 
