@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campuslake import model
 from campuslake.operators import keys
-from campuslake.plans import (computed, graphs, loading, prediction, quality, ratings, reports,
-                              sketches, students, surveys, tickets, venues)
+from campuslake.plans import (computed, graphs, intake, loading, people, prediction, quality, ratings,
+                              reports, sketches, students, surveys, tickets, venues)
 from campuslake.session import fresh_folder
 from campuslake.streaming import jobs as streams
 from campuslake.sources.tables import read_table
@@ -247,7 +247,47 @@ def full_refresh(spark: SparkSession, root: str, out_root: str | None = None) ->
     return loading.full_refresh(spark, batches, out_root or fresh_folder(spark, "refresh"))
 
 
+def refresh_with_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild every table from its valid rows and set the others aside with their reasons."""
+    batches = {n: read_table(spark, root, n) for n in model.load_order(model.ALL_TABLES)}
+    return intake.refresh_with_quarantine(spark, batches, out_root or fresh_folder(spark, "quarantine"))
+
+
+def erase_former_students(spark: SparkSession, root: str, out_root: str | None = None, year: int = 2025) -> DataFrame:
+    """Write the student tables without the personal data of students who graduated before ``year``."""
+    names = ("student", "registration", *people.ABOUT_STUDENTS)
+    return people.erase_former_students({n: read_table(spark, root, n) for n in names},
+                                        out_root or fresh_folder(spark, "erased"), year)
+
+
+# ---------------------------------------------------------------- staff and contacts
+def coordinator_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Events, scheduled hours and overlapping events of each coordinator."""
+    return people.coordinator_workload(*_t(spark, root, "coordinator", "event_coordinator", "campus_event"))
+
+
+def event_contact_list(spark: SparkSession, root: str) -> DataFrame:
+    """Every address to notify about an event, with its roles."""
+    return people.event_contact_list(*_t(spark, root, "campus_event", "registration", "student", "event_volunteer",
+                                         "event_coordinator", "coordinator"))
+
+
 # ---------------------------------------------------------------- tickets
+def seat_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Every active ticket's place in its event's queue, seated or waiting."""
+    return tickets.seat_allocation(*_t(spark, root, "registration", "campus_event", "venue"))
+
+
+def attendance_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Students coming back in the months after the first event they attended."""
+    return tickets.attendance_retention(*_t(spark, root, "registration", "campus_event"))
+
+
+def turnout_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected attendance of events from what is known a week before they start."""
+    return prediction.turnout_forecast(*_t(spark, root, "campus_event", "registration"))
+
+
 def event_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Paid tickets and exact revenue per event from confirmed and attended tickets."""
     regs, events = _t(spark, root, "registration", "campus_event")

@@ -1,6 +1,6 @@
-"""Overlap joins of half-open time intervals [start, end) within a key.
+"""Half-open time intervals [start, end) within a key: overlapping pairs, overlaps, concurrency.
 
-Spark has no interval join, and joining on the key alone compares every pair
+For pairs: Spark has no interval join, and joining on the key alone compares every pair
 of intervals that share it (a venue with many events would compare them all).
 Instead every interval is listed once per fixed-width time bucket it touches,
 and intervals meet only inside a (key, bucket).  Work is then bounded by the
@@ -13,7 +13,7 @@ out exactly once without a distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.columns import hours_since_epoch
@@ -60,17 +60,50 @@ def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str
                     F.least("_ae", "_be").alias("overlap_end")))
 
 
-def concurrency_at_starts(df: DataFrame, key: str, start: str, end: str,
-                          hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def _month(ts: str) -> Column:
+    return F.trunc(F.to_date(ts), "month")
+
+
+def overlaps_any(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
+    """Add ``overlaps``: whether a valid interval overlaps another one of the same key.
+
+    In the order of starts an interval overlaps an earlier one if the latest end so
+    far lies after its start, and a later one if the next start lies before its end.
+    No pairs are formed, and a key with many intervals is split by month: only the
+    latest end and the first start of each month are carried to the others.
+    """
+    rows = valid_intervals(df, start, end).withColumn("_month", _month(start))
+    months = rows.groupBy(key, "_month").agg(F.max(end).alias("_latest"), F.min(start).alias("_first"))
+    in_order = Window.partitionBy(key).orderBy("_month")
+    months = months.select(
+        key, "_month", F.max("_latest").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+        F.lead("_first").over(in_order).alias("_next_month"))
+    within = Window.partitionBy(key, "_month").orderBy(start, id_col)
+    return (rows.withColumns({
+                "_before": F.max(end).over(within.rowsBetween(Window.unboundedPreceding, -1)),
+                "_next": F.lead(start).over(within)})
+            .join(months, [key, "_month"])
+            .withColumn("overlaps", F.coalesce(F.greatest("_before", "_carried") > F.col(start), F.lit(False))
+                        | F.coalesce(F.least("_next", "_next_month") < F.col(end), F.lit(False)))
+            .select(*df.columns, "overlaps"))
+
+
+def concurrency_at_starts(df: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """For every distinct interval start of each key: intervals in progress then.
 
-    The number of intervals in progress only rises at a start, so the maximum
-    over starts is the maximum over all instants.
+    A start adds one and an end takes one away; the running sum of these changes is
+    the number in progress, whatever the length of the intervals.  It only rises at a
+    start, so the maximum over starts is the maximum over all instants.
     """
-    valid = valid_intervals(df, start, end).select(key, start, end)
-    spans = spread_over_buckets(valid, start, end, hours)
-    instants = (valid.select(key, F.col(start).alias("_t"))
-                .distinct().withColumn("_bucket", bucket_of(F.col("_t"), hours)))
-    live = instants.join(spans, [key, "_bucket"]).filter(
-        (F.col(start) <= F.col("_t")) & (F.col("_t") < F.col(end)))
-    return live.groupBy(key, "_t").agg(F.count(F.lit(1)).alias("_live"))
+    valid = valid_intervals(df, start, end)
+    changes = (valid.select(key, F.col(start).alias("_t"), F.lit(1).alias("_n"), F.lit(1).alias("_starts"))
+               .union(valid.select(key, end, F.lit(-1), F.lit(0)))
+               .groupBy(key, "_t").agg(F.sum("_n").alias("_n"), F.max("_starts").alias("_starts"))
+               .withColumn("_month", _month("_t")))
+    months = changes.groupBy(key, "_month").agg(F.sum("_n").alias("_all"))
+    earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(key, "_month", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_carried"))
+    so_far = Window.partitionBy(key, "_month").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    return (changes.withColumn("_within", F.sum("_n").over(so_far)).filter("_starts = 1")
+            .join(months, [key, "_month"])
+            .select(key, "_t", (F.col("_carried") + F.col("_within")).cast("long").alias("_live")))

@@ -225,6 +225,42 @@ def top_events_by_registrations(events: DataFrame, registrations: DataFrame,
         "position", "event_id", "title", "tickets")
 
 
+def seat_allocation(registrations: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
+    """Every active ticket's place in its event's queue, and whether that place has a seat.
+
+    Tickets queue by booking date, then id.  Places are counted per month of booking
+    and carried over, so a very popular event is not queued in one task.
+    """
+    capacity = (events.select("event_id", "venue_id")
+                .join(venues.filter("capacity > 0").select("venue_id", "capacity"), "venue_id"))
+    active = (distinct_tickets(registrations, "event_id", "registration_date", "ticket_status")
+              .filter(status_is("ticket_status", "Pending", "Confirmed", "Attended"))
+              .select("registration_id", "event_id", "registration_date"))
+    month = F.coalesce(F.trunc("registration_date", "month"), F.to_date(F.lit("0001-01-01")))     # undated ones first
+    queue = running_position(active, ["event_id"], month,
+                             [F.col("registration_date"), F.col("registration_id")], "queue_position")
+    return queue.join(capacity, "event_id").select(
+        "registration_id", "event_id", "queue_position", (F.col("queue_position") <= F.col("capacity")).alias("seated"),
+        F.when(F.col("queue_position") > F.col("capacity"), F.col("queue_position") - F.col("capacity"))
+        .alias("waiting_position"))
+
+
+def attendance_retention(registrations: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of the students of each first attended month who attend again in later months."""
+    months = events.select("event_id", F.trunc(F.to_date("scheduled_start"), "month").alias("month"))
+    active = (registrations.filter(status_is("ticket_status", "Attended") & F.col("student_id").isNotNull())
+              .select("student_id", "event_id").distinct().join(months, "event_id")
+              .select("student_id", "month").distinct())
+    cohorts = active.groupBy("student_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_students"))
+    returning = (active.join(cohorts, "student_id").groupBy("cohort_month", "month")
+                 .agg(F.count(F.lit(1)).alias("active_students")))
+    later = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    return returning.join(sizes, "cohort_month").select(
+        "cohort_month", later.alias("months_later"), "cohort_students", "active_students",
+        (F.col("active_students") / F.col("cohort_students")).alias("retention"))
+
+
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
 _T = "WITH t AS (SELECT DISTINCT * FROM registration)"
 _PAST = "scheduled_start < TIMESTAMP '2025-06-30 00:00:00'"
@@ -346,3 +382,27 @@ SELECT event_id, count(*) AS tickets,
                 NOT IN ('pending', 'confirmed', 'attended', 'cancelled')) AS other
 FROM t GROUP BY event_id
 """
+
+_ACTIVE = "lower(rtrim(ticket_status)) IN ('pending', 'confirmed', 'attended')"
+
+SEAT_ALLOCATION_SQL = f"""
+WITH q AS (SELECT registration_id, event_id, row_number() OVER (
+             PARTITION BY event_id ORDER BY registration_date, registration_id) AS queue_position
+           FROM (SELECT DISTINCT registration_id, event_id, registration_date, ticket_status FROM registration)
+           WHERE {_ACTIVE})
+SELECT registration_id, event_id, queue_position, queue_position <= capacity AS seated,
+       CASE WHEN queue_position > capacity THEN queue_position - capacity END AS waiting_position
+FROM q JOIN campus_event USING (event_id) JOIN venue USING (venue_id) WHERE capacity > 0
+"""
+
+ATTENDANCE_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT student_id, CAST(date_trunc('month', scheduled_start) AS DATE) AS month
+           FROM registration JOIN campus_event USING (event_id)
+           WHERE lower(rtrim(ticket_status)) = 'attended' AND student_id IS NOT NULL),
+c AS (SELECT student_id, min(month) AS cohort_month FROM a GROUP BY student_id)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_later,
+       cohort_students, count(*) AS active_students, count(*) / cohort_students AS retention
+FROM a JOIN c USING (student_id)
+JOIN (SELECT cohort_month, count(*) AS cohort_students FROM c GROUP BY ALL) USING (cohort_month)
+GROUP BY cohort_month, month, cohort_students
+"""

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["event_category", "venue", "equipment", "organizer", "student", "campus_event",
-          "registration", "feedback", "survey_response", "event_volunteer", "event_equipment"]
+          "registration", "feedback", "survey_response", "event_volunteer", "event_equipment",
+          "coordinator", "event_coordinator"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from campuslake import jobs
-from campuslake.plans import ratings, students, surveys, tickets, venues
+from campuslake.plans import people, ratings, students, surveys, tickets, venues
 from tests.oracle import assert_same
 
 CASES = [(name, getattr(mod, f"{name.upper()}_SQL")) for mod, names in [
@@ -14,7 +14,8 @@ CASES = [(name, getattr(mod, f"{name.upper()}_SQL")) for mod, names in [
                "guest_contacts", "registration_lead_time", "monthly_registration_trend",
                "student_running_attendance", "major_top_attendees",
                "cancellation_rate_by_organizer", "top_events_by_registrations",
-               "ticket_status_mix_by_event"]),
+               "ticket_status_mix_by_event", "seat_allocation", "attendance_retention"]),
+    (people, ["coordinator_workload", "event_contact_list"]),
     (venues, ["venue_double_booking", "peak_concurrent_events", "equipment_overallocation",
               "equipment_demand_by_item"]),
     (students, ["student_participation_summary", "inactive_students", "duplicate_student_emails",
