@@ -46,7 +46,8 @@ def rank_by_score(df: DataFrame, score: str, rank_name: str) -> DataFrame:
     intervals = intervals.select(F.col("_interval").alias("_same"),
                                  before(Window.partitionBy(), F.col("_interval"), "_all").alias("_above"))
     ranks = (hist.withColumn("_within", before(Window.partitionBy("_interval"), F.col("_score"), "_rows"))
-             .join(intervals, F.col("_interval").eqNullSafe(F.col("_same")))
+             # few numbers, each with one sum: about 60 MB at the very most
+             .join(F.broadcast(intervals), F.col("_interval").eqNullSafe(F.col("_same")))
              .select("_score", (F.col("_above") + F.col("_within") + 1).cast("long").alias(rank_name)))
     return df.join(ranks, df[score].eqNullSafe(ranks["_score"])).drop("_score")
 

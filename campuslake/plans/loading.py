@@ -94,14 +94,13 @@ def drop_repeated_rows(df: DataFrame) -> DataFrame:
 def _registration_batch_violations(batch: DataFrame, tickets: DataFrame,
                                    parents: dict[str, DataFrame]) -> DataFrame:
     spec = model.table("registration")
-    parts = [quality.row_violations(batch, spec)]
+    parts = [quality.row_violations(batch, spec, quality.ROW_KINDS + quality.REFERENCE_KINDS, parents)]
     # key uniqueness within the batch and against the stored rows
     parts += quality.key_violations(batch, spec, ("primary_key",))
     clash = batch.join(tickets.select("registration_id"), "registration_id", "left_semi")
     parts.append(clash.select(F.lit(spec.name).alias("table_name"),
                               F.lit(model.rule_name("primary_key", "registration_id")).alias("rule"),
                               quality.row_key(spec).alias("row_key")))
-    parts += quality.reference_violations(batch, spec, parents)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

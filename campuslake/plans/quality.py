@@ -8,14 +8,15 @@ sets: repeated input rows give one violation row.
 
 How the work is distributed:
 
-* Row rules (not_null, range, allowed, time_order, length, type_bounds) are
-  evaluated together in one projection per table, so a table is scanned once
-  for all of them; only violating rows leave the scan.
+* Row rules (not_null, range, allowed, time_order, length, type_bounds) and
+  references are evaluated together in one pass per table; only violating rows
+  leave it.
 * Key and uniqueness rules are partial aggregates on the key (a hot key is
   combined map-side), followed by a semi-join to list the offending rows.
-* Reference rules first reduce the child to its distinct reference values,
-  anti-join those with the parent keys, and semi-join the few missing values
-  back to the child rows.  NULL references never enter the shuffle.
+* Parent ids are held as sets of bits, one number for each block of 64 ids, so
+  that a reference is checked by looking up its block.  Sets of up to some
+  hundred million ids are small enough for Spark to send to every task; then
+  no row with valid references is shuffled.
 """
 
 from __future__ import annotations
@@ -103,26 +104,61 @@ def unreadable_text(spec: model.Table, columns: list[str]) -> Column:
     return F.array_compact(F.array(*names))
 
 
+ID_BLOCK = 64
+
+
+def id_blocks(parent: DataFrame, key: str) -> DataFrame:
+    """(_block, _ids): the ids of ``parent`` as one set of bits for each block of 64 numbers."""
+    return parent.filter(F.col(key).isNotNull()).groupBy(F.floor(F.col(key) / ID_BLOCK).alias("_block")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast(pmod({key}, {ID_BLOCK}) as int)))").alias("_ids"))
+
+
+def _without_parents(df: DataFrame, spec: model.Table, foreign_keys: list[model.ForeignKey],
+                     parents: dict[str, DataFrame], rules: str) -> DataFrame:
+    """Add to the array ``rules`` the name of each reference rule that a row breaks."""
+    for fk in foreign_keys:
+        known = parents.get(fk.parent)
+        name, ref = F.lit(model.rule_name("foreign_key", fk.column)), F.col(fk.column)
+        broken = ref.isNotNull()
+        if known is not None:
+            # rows without a reference are spread out, should the join need a shuffle
+            block = F.coalesce(F.floor(ref / ID_BLOCK), F.pmod(F.xxhash64(*spec.row_key_columns), F.lit(1 << 20)))
+            df = df.withColumn("_of", block).join(id_blocks(known, fk.parent_key), F.col("_of") == F.col("_block"), "left")
+            found = F.expr(f"shiftrightunsigned(_ids, cast(pmod({fk.column}, {ID_BLOCK}) as int)) & 1")
+            broken = broken & (F.coalesce(found, F.lit(0)) == 0)
+        df = df.withColumn(rules, F.when(broken, F.array_append(rules, name)).otherwise(F.col(rules)))
+        df = df.drop("_of", "_block", "_ids")
+    return df
+
+
 def broken_references(df: DataFrame, spec: model.Table, parents: dict[str, DataFrame], row: str) -> DataFrame:
     """(row, rule) for every reference of ``df`` that names no parent; ``row`` identifies its rows."""
-    parts = [orphans(df, fk.column, parents[fk.parent], fk.parent_key)
-             .select(row, F.lit(model.rule_name("foreign_key", fk.column)).alias("rule")) for fk in spec.foreign_keys]
-    return reduce(DataFrame.union, parts) if parts else df.select(row, F.lit("").alias("rule")).limit(0)
+    columns = dict.fromkeys([row, *spec.row_key_columns, *[fk.column for fk in spec.foreign_keys]])
+    checked = _without_parents(df.select(*columns, F.array().cast("array<string>").alias("_rules")),
+                               spec, list(spec.foreign_keys), parents, "_rules")
+    return checked.filter(F.size("_rules") > 0).select(row, F.explode("_rules").alias("rule"))
 
 
-def row_violations(df: DataFrame, spec: model.Table, kinds=ROW_KINDS) -> DataFrame | None:
+def row_violations(df: DataFrame, spec: model.Table, kinds=ROW_KINDS,
+                   parents: dict[str, DataFrame] | None = None) -> DataFrame | None:
+    """Violations of the row and reference rules among ``kinds``, in one pass over ``df``."""
     rules = row_rules(spec, kinds)
-    if not rules:
+    foreign_keys = [fk for fk in spec.foreign_keys
+                    if ("optional_foreign_key" if fk.optional else "foreign_key") in kinds]
+    if not rules and not foreign_keys:
         return None
     flags = [F.coalesce(cond, F.lit(False)) for _, cond in rules]
-    # one code-generated predicate keeps only rows breaking some rule; the
-    # per-rule names are produced for those few rows only
-    any_broken = reduce(lambda a, b: a | b, flags)
-    names = F.array(*[F.when(flag, F.lit(name)) for (name, _), flag in zip(rules, flags)])
-    return (df.filter(any_broken)
-            .select(F.lit(spec.name).alias("table_name"), F.explode(names).alias("rule"),
-                    row_key(spec).alias("row_key"))
-            .filter(F.col("rule").isNotNull()))
+    # one code-generated predicate finds rows breaking some rule; the names of
+    # the rules are produced for those few rows only
+    nothing = F.array().cast("array<string>")
+    broken = nothing
+    if rules:
+        names = F.array_compact(F.array(*[F.when(flag, F.lit(name)) for (name, _), flag in zip(rules, flags)]))
+        broken = F.when(reduce(lambda a, b: a | b, flags), names).otherwise(nothing)
+    columns = dict.fromkeys([*spec.row_key_columns, *[fk.column for fk in foreign_keys]])
+    checked = _without_parents(df.select(*columns, broken.alias("_rules")), spec, foreign_keys, parents or {}, "_rules")
+    return checked.filter(F.size("_rules") > 0).select(
+        F.lit(spec.name).alias("table_name"), F.explode("_rules").alias("rule"), row_key(spec).alias("row_key"))
 
 
 def _as_violations(df: DataFrame, spec: model.Table, rule: str) -> DataFrame:
@@ -161,23 +197,6 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -
     return child.join(missing, child[column] == missing["_ref"], "left_semi")
 
 
-def reference_violations(df: DataFrame, spec: model.Table, parents: dict[str, DataFrame],
-                         kinds=REFERENCE_KINDS) -> list[DataFrame]:
-    out = []
-    for fk in spec.foreign_keys:
-        wanted = "optional_foreign_key" if fk.optional else "foreign_key"
-        if wanted not in kinds:
-            continue
-        parent = parents.get(fk.parent)
-        if parent is None:
-            # no parent rows were given: every non-null reference is an orphan
-            parent = df.sparkSession.createDataFrame(
-                [], f"{fk.parent_key} {model.table(fk.parent).column(fk.parent_key).dtype}")
-        bad = orphans(df, fk.column, parent, fk.parent_key)
-        out.append(_as_violations(bad, spec, model.rule_name("foreign_key", fk.column)))
-    return out
-
-
 def violations(tables: dict[str, DataFrame], kinds=ALL_KINDS,
                parents: dict[str, DataFrame] | None = None,
                names: list[str] | None = None) -> DataFrame:
@@ -190,11 +209,10 @@ def violations(tables: dict[str, DataFrame], kinds=ALL_KINDS,
     parts: list[DataFrame] = []
     for name in model.load_order(names or tables):
         spec, df = model.table(name), tables[name]
-        rows = row_violations(df, spec, [k for k in kinds if k in ROW_KINDS])
+        rows = row_violations(df, spec, [k for k in kinds if k not in KEY_KINDS], parents)
         if rows is not None:
             parts.append(rows)
         parts += key_violations(df, spec, [k for k in kinds if k in KEY_KINDS])
-        parts += reference_violations(df, spec, parents, [k for k in kinds if k in REFERENCE_KINDS])
     if not parts:
         spark = next(iter(tables.values())).sparkSession
         return spark.createDataFrame([], "table_name string, rule string, row_key string")
