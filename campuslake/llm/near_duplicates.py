@@ -8,7 +8,8 @@ metric, and the join divides that space into regions around pivots:
    the set misses at most a known number of its shingles, so replicating the set
    to the next pivots in that order brings every linked pair together in some
    region.  The order puts shingles of many texts last, which keeps shared
-   passages from drawing unrelated texts into one region.
+   passages from drawing unrelated texts into one region: first by counts of hash
+   classes, then by the exact number of sets that each pivot would draw.
 2. A region with few sets compares them directly.  In a crowded region a set
    near its centre becomes the pivot.  All sets are compared with it; those it
    links to are one group already.  A set that it does not link to can only be
@@ -27,7 +28,7 @@ Shingles are compared by 60-bit hashes, and equal sets by a 64-bit digest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,7 +38,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslake.llm import wordscan
-from campuslake.llm.storage import stored
+from campuslake.llm.membership import member_test
+from campuslake.llm.storage import stored, temporary_results
 from campuslake.operators.graph import link_components
 
 COUNTERS = 1 << 19
@@ -48,6 +50,8 @@ PIVOT_ROUNDS = 2
 RADIUS = 0.3
 PROFILE = 256
 KEY_CLASSES = 1 << 22
+BASE = (1 << 60) - 1
+Order = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -119,17 +123,38 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
     return np.clip(np.floor(np.log2(np.maximum(counts.ravel(), 1) / usual) / 2) + 1, 0, 7).astype(np.uint64)
 
 
-def _sets(batch: pa.Array, size: int, levels: np.ndarray) -> Iterator[np.ndarray]:
+def _order(levels: np.ndarray, frequent: Callable[[np.ndarray], np.ndarray] | None = None) -> Order:
+    """Numbers for shingle hashes: distinct for distinct hashes, and larger for frequent shingles."""
+    def number(hashes: np.ndarray) -> np.ndarray:
+        level, base = levels[(hashes % np.uint64(COUNTERS)).astype(np.int64)], hashes >> np.uint64(4)
+        if frequent:
+            level = np.maximum(level, frequent(base).astype(np.uint64))
+        return ((level << np.uint64(60)) | base).astype(np.int64)
+    return number
+
+
+def _sets(batch: pa.Array, size: int, order: Order) -> Iterator[np.ndarray]:
     """Each text's shingles as sorted, distinct numbers; frequent ones are the largest."""
     for scan in wordscan.slices(batch, lower=True):
         hashes, bounds = _shingles(scan, size)
-        level = levels[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
-        values = ((level << np.uint64(60)) | (hashes >> np.uint64(4))).astype(np.int64)
+        values = order(hashes)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             one = np.sort(values[a:b])
             yield one[np.concatenate([[True], one[1:] != one[:-1]])] if b > a else one
 
 
+def _crowded_pivots(texts: DataFrame, size: int, order: Order, similar: Similarity) -> DataFrame:
+    """The pivots, without their level, that would draw more than CROWDED texts."""
+    def pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [one[:similar.window(np.array(len(one)))] for one in _sets(batch.column(0), size, order) if len(one)]
+            if near:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(near) & BASE)], names=["pivot"])
+
+    return (texts.mapInArrow(pivots, "pivot long").groupBy("pivot").agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > CROWDED).select("pivot"))
+
+
 def _digest(one: np.ndarray) -> int:
     """A 64-bit digest of a set, as a signed number."""
     mixed = wordscan.mix(one.astype(np.uint64) ^ np.uint64(0x5851F42D4C957F2D))
@@ -155,12 +180,12 @@ def _lists(items: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int64()))
 
 
-def _pivots_of_texts(texts: DataFrame, size: int, levels: np.ndarray, similar: Similarity) -> DataFrame:
+def _pivots_of_texts(texts: DataFrame, size: int, order: Order, similar: Similarity) -> DataFrame:
     """(key, node, n_shingles, n_home, rare, profile, pivots): a set's digest, size, nearest pivots."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            sets = _sets(batch.column("text"), size, levels)
+            sets = _sets(batch.column("text"), size, order)
             while at < len(batch):
                 rows = [s for _, s in zip(range(2_000), sets)]
                 n = np.array([len(s) for s in rows])
@@ -180,8 +205,7 @@ def _pivots_of_texts(texts: DataFrame, size: int, levels: np.ndarray, similar: S
                                       "profile binary, pivots array<long>")
 
 
-def _elements(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
-              levels: np.ndarray) -> DataFrame:
+def _elements(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, order: Order) -> DataFrame:
     """(node, elements) of every set in ``pairs``, computed again from one text each.
 
     The texts wanted are marked by the hash class of their key in a bit map of
@@ -199,7 +223,7 @@ def _elements(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int,
         marked = np.unpackbits(bits).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(marked[np.asarray(batch.column("key_class"))]))
-            sets, at = _sets(batch.column("text"), size, levels), 0
+            sets, at = _sets(batch.column("text"), size, order), 0
             while at < len(batch):
                 rows = [s for _, s in zip(range(1_000), sets)]
                 yield pa.RecordBatch.from_arrays(
@@ -298,10 +322,18 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
     keys are separate documents; a missing key never names a group that has
     another one.  Other columns are dropped.
     """
+    with temporary_results(documents.sparkSession):
+        return stored(_find_groups(documents, least, shingle_words, text, key), "near-groups", keep=True)
+
+
+def _find_groups(documents: DataFrame, least: int, shingle_words: int, text: str, key: str) -> DataFrame:
+    """The same as a plan that reads the intermediate results."""
     similar = Similarity(least)
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     levels = _frequency_levels(texts.select("text"), shingle_words)
-    nodes = stored(_pivots_of_texts(texts, shingle_words, levels, similar), "near-sets")
+    crowded_pivots = _crowded_pivots(texts.select("text"), shingle_words, _order(levels), similar)
+    order = _order(levels, member_test(stored(crowded_pivots, "near-crowded")))
+    nodes = stored(_pivots_of_texts(texts, shingle_words, order, similar), "near-sets")
 
     placed = nodes.filter("n_shingles > 0").select(
         "node", F.col("n_shingles").alias("n"), "rare", "n_home", F.posexplode("pivots").alias("at", "pivot"))
@@ -327,7 +359,7 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
     for _ in range(PIVOT_ROUNDS):
         around = crowded.filter("node != center")
         spokes = reach(around.select(F.col("node").alias("a"), F.col("center").alias("b")), edge)
-        sets = _elements(pairs.union(spokes), nodes, texts, shingle_words, levels)
+        sets = _elements(pairs.union(spokes), nodes, texts, shingle_words, order)
         links.append(_linked(pairs, sets, similar))
         compared = _compare(spokes, sets)
         likeness = F.col("common") / (F.col("n_x") + F.col("n_y") - F.col("common"))
@@ -342,7 +374,7 @@ def find_groups(documents: DataFrame, least: int = 80, shingle_words: int = 5, t
             around.join(settled, ["center", "node"], "left_anti").drop("center"), "near-members"))
         pairs = reach(_around_pivots(star, similar).union(_direct_pairs(lonely)), alike)
     pairs = pairs.union(reach(_direct_pairs(crowded), alike))
-    links.append(_linked(pairs, _elements(pairs, nodes, texts, shingle_words, levels), similar))
+    links.append(_linked(pairs, _elements(pairs, nodes, texts, shingle_words, order), similar))
     roots = link_components(reduce(DataFrame.union, links), "a", "b")
 
     grouped = nodes.select("key", "n_shingles", "node").join(

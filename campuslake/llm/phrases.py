@@ -28,13 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslake.llm import wordscan
-from campuslake.llm.storage import stored
+from campuslake.llm.membership import member_test
+from campuslake.llm.storage import stored, temporary_results
 
-#: Bits of a filter: at least this many for each phrase in it, and never more than the limit.
-FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 29
 PARTS = 64
-_BUCKET = 1 << 15       # bits that one row of Spark's bitmap functions holds
-
 _CUT = np.zeros(256, dtype=bool)
 _CUT[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 _WORD = ~_CUT
@@ -76,25 +73,6 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(n.astype(np.int64))], names=["lang", "id", "word", "n"])
 
 
-def _filter(ids: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that holds for all given ids and for few others.
-
-    Its bits come from the executors as a bit map whose size has a fixed limit.
-    """
-    size = int(min(MOST_FILTER_BITS, max(_BUCKET, 2 ** np.ceil(np.log2(FILTER_BITS * ids.count() + 1)))))
-    place = F.col(ids.columns[0]).bitwiseAND(size - 1)
-    rows = ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / _BUCKET).alias("bucket"))
-    bits = np.zeros((size // _BUCKET, _BUCKET // 8), dtype=np.uint8)
-    for row in rows.agg(F.bitmap_construct_agg(F.col("place") % _BUCKET).alias("bits")).toLocalIterator():
-        bits[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    bits = bits.ravel()
-
-    def holds(values: np.ndarray) -> np.ndarray:
-        at = values & np.uint64(size - 1)
-        return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    return holds
-
-
 def _count_pairs(texts: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, ids, joined in _scans(batches):
@@ -176,14 +154,20 @@ def find_phrases(documents: DataFrame, least: int = 30, top: int = 2000, text: s
     a missing text is empty and a missing language is called ``und``.  Equal scores and
     counts are ordered by the phrase.  Repeated rows count each time.
     """
+    with temporary_results(documents.sparkSession):
+        return stored(_find_phrases(documents, least, top, text, language), "phrases", keep=True)
+
+
+def _find_phrases(documents: DataFrame, least: int, top: int, text: str, language: str) -> DataFrame:
+    """The same as a plan that reads the intermediate results."""
     texts = documents.select(F.coalesce(F.col(language), F.lit("und")).alias("lang"), F.col(text).alias("text"))
     words = stored(texts.mapInArrow(_words, "lang string, id long, word string, n long")
                    .groupBy("lang", "id", "word").agg(F.sum("n").alias("n")), "phrase-words")
     frequent = words.filter(F.col("n") >= least)
-    pairs = stored(_count_pairs(texts, _filter(frequent.select("id"))).filter(F.col("n") >= least), "phrase-pairs")
+    pairs = stored(_count_pairs(texts, member_test(frequent.select("id"))).filter(F.col("n") >= least), "phrase-pairs")
     pair_ids = pairs.select(F.arrow_udf(lambda a, b: pa.array(_pair(
         np.asarray(a).view(np.uint64), np.asarray(b).view(np.uint64)).view(np.int64)), "long")("w1", "w2"))
-    chains = _count_chains(texts, _filter(pair_ids), least).filter(F.col("n") >= least)
+    chains = _count_chains(texts, member_test(pair_ids), least).filter(F.col("n") >= least)
 
     counts = stored(
         frequent.select(F.array("id").alias("phrase"), "n")
