@@ -22,12 +22,15 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of languages in Latin script, four main ones first.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "with", "on", "was", "are", "this", "be",
     "le", "la", "les", "de", "des", "du", "et", "en", "un", "une", "que", "qui", "dans", "pour",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "sich", "ist", "ein", "eine", "auf",
     "el", "los", "las", "y", "por", "con", "para", "una", "del", "se", "al", "es",
+    "il", "che", "di", "non", "sono", "os", "não", "uma", "com", "em", "het", "een", "van", "niet",
+    "och", "att", "som", "det", "og", "ikke", "nie", "się", "jest", "na", "ve", "bir", "için",
+    "ja", "että", "yang", "dan", "și", "în", "và", "của", "hogy", "nem", "az",
 )
 
 
@@ -51,7 +54,7 @@ class Threshold:
 THRESHOLDS = (
     Threshold("word_length", "word_chars", "n_words", low=2.0, high=20.0),
     Threshold("symbols_per_word", "n_symbols", "n_words", high=0.25),
-    Threshold("stop_word_share", "n_stop_words", "n_words", low=0.03, spare=50),
+    Threshold("stop_word_share", "n_stop_words", "n_latin_words", low=0.03, spare=50),
     Threshold("repeated_line_share", "n_dup_lines", "n_lines", high=0.3, spare=3),
 )
 
@@ -95,8 +98,9 @@ def measures(text: Column) -> Column:
 
     n_words, word_chars (code points in words), n_symbols, n_lines (lines with a
     word), n_dup_lines (those equal to an earlier line), n_repeat_words (words in
-    runs of five that occur at least twice, the first occurrence included) and
-    n_stop_words.
+    runs of five that occur at least twice, the first occurrence included),
+    n_stop_words, and n_latin_words: all words, or none if the text is mostly in
+    another script, where the listed stop words say nothing.
     """
     text = F.coalesce(text, F.lit(""))
     both_cases = [c for w in STOP_WORDS for c in (w, w.capitalize())]
@@ -108,6 +112,8 @@ def measures(text: Column) -> Column:
         _let(_window_hashes(w), _repeated).alias("n_repeat_words")))
     of_lines = _let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    # letters of other scripts take two bytes or more in UTF-8, and most Latin ones one
+    latin = 3 * (F.octet_length(text) - F.length(text)) <= F.length(text)
     return _let(F.struct(of_words.alias("w"), of_lines.alias("l")), lambda m: F.struct(
         m["w"]["n_words"].cast("long").alias("n_words"),
         F.length(F.regexp_replace(text, BLANKS, "")).cast("long").alias("word_chars"),
@@ -115,7 +121,8 @@ def measures(text: Column) -> Column:
         m["l"]["n_lines"].cast("long").alias("n_lines"),
         m["l"]["n_dup_lines"].cast("long").alias("n_dup_lines"),
         m["w"]["n_repeat_words"].cast("long").alias("n_repeat_words"),
-        m["w"]["n_stop_words"].cast("long").alias("n_stop_words")))
+        m["w"]["n_stop_words"].cast("long").alias("n_stop_words"),
+        F.when(latin, m["w"]["n_words"]).otherwise(0).cast("long").alias("n_latin_words")))
 
 
 def base_failed(m: Column) -> Column:

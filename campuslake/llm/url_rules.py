@@ -36,6 +36,7 @@ LISTED = (
 )
 
 BAD = "label=bad"
+Z = 2.576       # standard deviations that hold 99 % of a normal distribution
 
 
 def host_of(url: Column) -> Column:
@@ -72,18 +73,23 @@ def url_tokens(url: Column) -> Column:
 
 
 def learn_rules(labelled: DataFrame, min_support: float = 0.002, min_confidence: float = 0.7,
-                url: str = "url", bad: str = "bad") -> DataFrame:
+                min_urls: int = 20, url: str = "url", bad: str = "bad") -> DataFrame:
     """Mine (tokens, confidence, support) from urls with a boolean column ``bad``.
 
-    Keeps token sets of which at least ``min_confidence`` of the urls are bad,
-    and drops those that contain a smaller set already kept with at least the
+    Keeps token sets that at least ``min_urls`` urls have and of which at least
+    ``min_confidence`` are bad, if that is more than chance explains: the lower bound
+    of their share (Wilson's, 99 %) must exceed the share of all urls.  Drops those that contain a smaller set already kept with at least the
     same confidence.  Without labelled urls there are no rules.
     """
     baskets = labelled.filter(F.col(bad).isNotNull()).select(F.concat(
         url_tokens(F.col(url)),
         F.when(F.col(bad), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = (model.associationRules.filter(F.array_contains("consequent", BAD))
+    total = baskets.agg(F.count(F.lit(1)).alias("n"), F.avg(F.array_contains("items", BAD).cast("int")).alias("bad")).first()
+    n, p = F.col("support") * total.n / F.col("confidence"), F.col("confidence")
+    lowest = (p + Z**2 / (2 * n) - Z * F.sqrt(p * (1 - p) / n + Z**2 / (4 * n * n))) / (1 + Z**2 / n)
+    rules = (model.associationRules
+             .filter(F.array_contains("consequent", BAD) & (F.round(n) >= min_urls) & (lowest > (total.bad or 0.0)))
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
     smaller = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
     # a smaller set shares the first token of some suffix of the larger one: join on one token

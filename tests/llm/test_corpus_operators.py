@@ -247,3 +247,19 @@ def test_urls(spark):
     assert sorted((r.page_id, r.verdict) for r in url_rules.judge_urls(unseen, learned).collect()) == [
         (1, "block"), (2, "allow")]
     assert url_rules.judge_urls(pages, url_rules.learn_rules(labelled.limit(0))).count() == len(cases)
+
+
+def test_url_rules_need_more_than_chance(spark):
+    """Labels are made up: a rare path word is always bad, and a frequent one as often as all urls."""
+    rows = [(f"http://a.com/{'rare' if i < 5 else 'usual'}/{i}", i % 4 == 0 or i < 5) for i in range(400)]
+    rows += [(f"http://a.com/spam/{i}", i % 10 > 0) for i in range(40)]
+    learned = url_rules.learn_rules(spark.createDataFrame(rows, "url string, bad boolean"))
+    assert {tuple(r.tokens) for r in learned.collect()} == {("path:spam",)}
+
+
+def test_texts_in_other_scripts_and_languages_are_kept(spark):
+    texts = ["\u0431\u044b\u0441\u0442\u0440\u0430\u044f \u043b\u0438\u0441\u0430%d \u0431\u0435\u0436\u0438\u0442",
+             "rask rev%d og langsom hund", "qzx%d wvut kjhg"]
+    rows = [(i, " ".join(t % k for k in range(70))) for i, t in enumerate(texts)]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.kept for r in found.collect()} == {0: True, 1: True, 2: False}
