@@ -61,23 +61,22 @@ def join_inner(spark: SparkSession, root: str) -> DataFrame:
 def join_left(spark: SparkSession, root: str) -> DataFrame:
     """Every student with their tickets; students without tickets kept, guests dropped."""
     students, registrations = _t(spark, root, "student", "registration")
-    return reports.students_with_tickets(students, registrations).drop("_r_event")
+    return reports.students_with_tickets(students, reports.student_tickets(registrations))
 
 
 def join_left_chained(spark: SparkSession, root: str) -> DataFrame:
-    """Students' tickets with each ticket's event looked up through a possibly NULL key."""
+    """Students' tickets with each ticket's event looked up."""
     students, registrations, events = _t(spark, root, "student", "registration", "campus_event")
-    return reports.with_ticket_events(reports.students_with_tickets(students, registrations),
-                                      events)
+    return reports.students_with_tickets(
+        students, reports.with_ticket_events(reports.student_tickets(registrations), events))
 
 
 def join_left_composite(spark: SparkSession, root: str) -> DataFrame:
     """Students' tickets and events with the student's feedback matched on both keys."""
     students, registrations, events, feedback = _t(
         spark, root, "student", "registration", "campus_event", "feedback")
-    return reports.with_ticket_feedback(
-        reports.with_ticket_events(reports.students_with_tickets(students, registrations),
-                                   events), feedback)
+    tickets_of_events = reports.with_ticket_events(reports.student_tickets(registrations), events)
+    return reports.students_with_tickets(students, reports.with_ticket_feedback(tickets_of_events, feedback))
 
 
 def group_by_multi_key(spark: SparkSession, root: str) -> DataFrame:

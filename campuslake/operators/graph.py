@@ -1,6 +1,6 @@
 """Graph algorithms on the bipartite graph of students and the events they attend.
 
-Neither algorithm builds the student-student or event-event graph: both
+No algorithm builds the student-student or event-event graph: both
 alternate between the two sides of the bipartite edge list, so the work per
 round is linear in the number of (student, event) edges however many
 students one event has.  Each round's state is checkpointed to the shared
@@ -51,27 +51,15 @@ def link_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Component of every ``left`` node, labelled by its smallest ``left`` id.
 
-    Two left nodes are connected when they share a right node.  Min-label
-    propagation: each right node takes the smallest label among its left
-    nodes, each left node the smallest label among its right nodes, until no
-    label changes.  Returns (left, component).
+    Two left nodes are connected when they share a right node.  Every left node is
+    linked to the smallest one of each of its right nodes, which takes no more links
+    than there are edges.  Returns (left, component).
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select(left, right).distinct().checkpoint()
-    labels = edges.select(left).distinct().withColumn("_label", F.col(left)).checkpoint()
-    while True:
-        right_min = (edges.join(labels, left).groupBy(right)
-                     .agg(F.min("_label").alias("_rlabel")))
-        left_min = (edges.join(right_min, right).groupBy(left)
-                    .agg(F.min("_rlabel").alias("_new")))
-        updated = (labels.join(left_min, left, "left")
-                   .select(left, F.least("_label", F.coalesce("_new", "_label")).alias("_next"),
-                           "_label")
-                   .checkpoint())
-        changed = updated.filter(F.col("_next") != F.col("_label")).count()
-        labels = updated.select(left, F.col("_next").alias("_label"))
-        if changed == 0:
-            return labels.withColumnRenamed("_label", "component")
+    edges = edges.select(left, right).distinct()
+    smallest = edges.groupBy(right).agg(F.min(left).alias("_first"))
+    linked = link_components(edges.join(smallest, right), left, "_first")
+    return edges.select(left).distinct().join(linked, F.col(left) == F.col("node"), "left").select(
+        left, F.coalesce("component", left).alias("component"))
 
 
 def bipartite_walk_rank(edges: DataFrame, left: str, right: str, damping: float = 0.85,

@@ -76,36 +76,36 @@ def profile_students(students: DataFrame) -> DataFrame:
                            F.col("email").alias("student_email"), "major", "year")
 
 
-def students_with_tickets(students: DataFrame, registrations: DataFrame) -> DataFrame:
-    """Every student left-joined to their tickets; students without one keep one row.
-
-    Guest tickets (no student) never match a student and are filtered before
-    the shuffle, so their NULL keys do not pile up in one partition.
-    """
-    r = (registrations.filter(F.col("student_id").isNotNull())
-         .select(F.col("student_id").alias("_r_student"), "registration_id",
-                 F.col("event_id").alias("_r_event"), "registration_date", "ticket_status", "price"))
-    s = profile_students(students)
-    return s.join(r, s["student_id"] == r["_r_student"], "left").drop("_r_student")
+def student_tickets(registrations: DataFrame) -> DataFrame:
+    """The profile's ticket columns of every ticket that names a student."""
+    return registrations.filter(F.col("student_id").isNotNull()).select(
+        F.col("student_id").alias("_holder"), "registration_id", F.col("event_id").alias("_booked"),
+        "registration_date", "ticket_status", "price")
 
 
-def with_ticket_events(student_tickets: DataFrame, events: DataFrame) -> DataFrame:
-    """Looks up each ticket's event; a missing ticket or unknown event gives NULL event columns."""
+def with_ticket_events(tickets: DataFrame, events: DataFrame) -> DataFrame:
+    """Looks up each ticket's event; an unknown event gives NULL event columns."""
     e = events.select("event_id", F.col("title").alias("event_title"), "category_id",
                       "organizer_id", "scheduled_start", "scheduled_end")
-    return student_tickets.join(e, student_tickets["_r_event"] == e["event_id"], "left") \
-        .drop("_r_event")
+    return tickets.join(e, F.col("_booked") == F.col("event_id"), "left")
+
 
+def with_ticket_feedback(tickets: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Attaches the holder's feedback on the ticket's event, if that event exists."""
+    f = feedback.select("feedback_id", F.col("event_id").alias("_rated"), F.col("student_id").alias("_rater"),
+                        F.col("rating").alias("feedback_rating"), F.col("comment").alias("feedback_comment"))
+    same = (F.col("_holder") == F.col("_rater")) & (F.col("_booked") == F.col("_rated")) & F.col("event_id").isNotNull()
+    return tickets.join(f, same, "left").drop("_rated", "_rater")
 
-def with_ticket_feedback(ticket_events: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Attaches the student's feedback on the joined event (both keys must match)."""
-    f = feedback.select("feedback_id", F.col("event_id").alias("_f_event"),
-                        F.col("student_id").alias("_f_student"),
-                        F.col("rating").alias("feedback_rating"),
-                        F.col("comment").alias("feedback_comment"))
-    cond = ((ticket_events["student_id"] == f["_f_student"])
-            & (ticket_events["event_id"] == f["_f_event"]))
-    return ticket_events.join(f, cond, "left").drop("_f_event", "_f_student")
+
+def students_with_tickets(students: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Every student with each of their tickets; students without one keep one row.
+
+    What belongs to a ticket is looked up before, so that a student without tickets
+    never adds a missing key to a join.
+    """
+    return (profile_students(students).join(tickets, F.col("student_id") == F.col("_holder"), "left")
+            .drop("_holder", "_booked"))
 
 
 def student_profile(students: DataFrame, registrations: DataFrame, events: DataFrame,
@@ -115,11 +115,9 @@ def student_profile(students: DataFrame, registrations: DataFrame, events: DataF
     Feedback is reached only through a ticket whose event exists, so feedback
     without a ticket is absent and a repeated ticket repeats its feedback.
     """
-    joined = with_ticket_feedback(
-        with_ticket_events(students_with_tickets(students, registrations), events), feedback)
-    return joined.withColumn("duration_minutes",
-                             minutes_between("scheduled_start", "scheduled_end")) \
-        .select(*STUDENT_PROFILE_COLUMNS)
+    tickets = with_ticket_feedback(with_ticket_events(student_tickets(registrations), events), feedback)
+    return students_with_tickets(students, tickets).withColumn(
+        "duration_minutes", minutes_between("scheduled_start", "scheduled_end")).select(*STUDENT_PROFILE_COLUMNS)
 
 
 def rated_event_rows(events: DataFrame, feedback: DataFrame, organizers: DataFrame) -> DataFrame:
@@ -224,24 +222,6 @@ def ranking_after_feedback(new_feedback: DataFrame, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over tables registered under their own names.
-_RATED = """
-  FROM campus_event e JOIN feedback f ON e.event_id = f.event_id
-  JOIN organizer o ON e.organizer_id = o.organizer_id"""
-
-RATED_EVENT_ROWS_SQL = f"""
-SELECT e.event_id, e.title, o.organizer_id, o.name AS organizer_name, f.feedback_id, f.rating
-{_RATED}
-"""
-
-GROUPED_BY_EVENT_AND_ORGANIZER_SQL = f"""
-SELECT e.event_id, e.title, o.organizer_id, o.name AS organizer_name, count(*) AS rows,
-       CAST(CASE WHEN count(f.rating) > 0 THEN trunc(sum(f.rating) / count(f.rating)) END AS INTEGER)
-         AS average_rating,
-       count(f.feedback_id) AS feedbacks
-{_RATED}
-GROUP BY e.event_id, e.title, o.organizer_id, o.name
-"""
-
 TRUNCATED_AVERAGE_RATING_SQL = f"""
 SELECT e.event_id,
        CAST(CASE WHEN count(f.rating) > 0 THEN trunc(sum(f.rating) / count(f.rating)) END AS INTEGER)

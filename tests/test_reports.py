@@ -42,6 +42,18 @@ def test_truncated_mean_and_rank_with_ties(spark):
     assert got == {1: (5, 1, 1), 2: (5, 1, 1), 3: (4, 2, 3), 4: (None, 1, 4)}
 
 
+def test_ratings_with_their_event_and_organizer(spark):
+    """Worked out by hand: event 3 has no ratings, event 9 does not exist, event 4's organizer neither."""
+    events = _events(spark, 3).union(_events(spark, 4).filter("event_id = 4").withColumn("organizer_id", F.lit(8).cast("long")))
+    organizers = spark.createDataFrame([(1, "club", "Org"), (2, "club", "Idle")], ORGANIZER_DDL)
+    feedback = spark.createDataFrame([(1, 1, 1, 5, None), (2, 1, 2, 2, None), (3, 2, 1, None, None),
+                                      (4, 9, 1, 5, None), (5, 4, 1, 5, None)], FEEDBACK_DDL)
+    rows = sorted(tuple(r) for r in reports.rated_event_rows(events, feedback, organizers).collect())
+    assert rows == [(1, "E1", 1, "Org", 1, 5), (1, "E1", 1, "Org", 2, 2), (2, "E2", 1, "Org", 3, None)]
+    groups = sorted(tuple(r) for r in reports.grouped_by_event_and_organizer(events, feedback, organizers).collect())
+    assert groups == [(1, "E1", 1, "Org", 2, 3, 2), (2, "E2", 1, "Org", 1, None, 1)]
+
+
 def test_ranks_match_a_plain_window(spark):
     from pyspark.sql import Window
     special = [0.0, -0.0, 1e-320, -1e-320, 1e308, float("inf"), float("-inf"), float("nan"), None]
