@@ -3,6 +3,7 @@
     python -m campuslake list
     python -m campuslake event_ranking /data/campus --show 20
     python -m campuslake student_profile /data/campus --out /data/reports/profile
+    python -m campuslake load_ticket_file /data/campus --batch new.csv --target /data/campus/registration.parquet
 
 The job reads its tables from the given folder (one ``<table>.parquet`` per
 table).  ``--out`` writes the result as Parquet; otherwise the first rows are
@@ -34,6 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result to this Parquet folder")
     parser.add_argument("--mode", default="errorifexists",
                         help="write mode for --out (default: errorifexists)")
+    parser.add_argument("--batch", help="file to load, for jobs that load one")
+    parser.add_argument("--target", help="table folder that a loading job appends to")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
@@ -48,8 +51,13 @@ def main(argv: list[str] | None = None) -> int:
     if not args.tables:
         parser.error("the tables folder is required")
 
+    job = getattr(jobs, args.job)
+    wanted = {name: getattr(args, name) for name in ("batch", "target") if name in inspect.signature(job).parameters}
+    if None in wanted.values():
+        parser.error(f"{args.job} needs --{' and --'.join(wanted)}")
+
     spark = build_session(f"campuslake-{args.job}", master=args.master)
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = job(spark, args.tables, **wanted)
     if args.out:
         result.write.mode(args.mode).parquet(args.out)
     else:

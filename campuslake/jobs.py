@@ -10,6 +10,7 @@ the session's shared ``spark.checkpoint.dir`` unless told otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campuslake import model
 from campuslake.operators import keys
@@ -252,6 +253,25 @@ def refresh_with_quarantine(spark: SparkSession, root: str, out_root: str | None
     return intake.refresh_with_quarantine(spark, batches, out_root or fresh_folder(spark, "quarantine"))
 
 
+def load_ticket_file(spark: SparkSession, root: str, batch: str, target: str) -> DataFrame:
+    """Append the ticket lists in the file ``batch`` to the ticket folder ``target``, each whole or not at all.
+
+    ``batch`` is Parquet, or CSV with column names in its first line.  Without a column
+    ``list_id`` the file is one list, without ``line`` its rows keep their order.
+    Events and students are looked up in the tables below ``root``.
+    """
+    rows = (spark.read.parquet(batch) if batch.rstrip("/").endswith(".parquet")
+            else spark.read.csv(batch, header=True, escape='"'))
+    rows = rows.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in rows.columns if c != "line"],
+                       *[F.col("line").cast("long") for c in rows.columns if c == "line"])
+    if "list_id" not in rows.columns:
+        rows = rows.withColumn("list_id", F.lit("1"))
+    if "line" not in rows.columns:
+        rows = rows.withColumn("line", F.monotonically_increasing_id())
+    return intake.load_ticket_lists(rows, target, read_table(spark, root, "campus_event"),
+                                    read_table(spark, root, "student"))
+
+
 def erase_former_students(spark: SparkSession, root: str, out_root: str | None = None, year: int = 2025) -> DataFrame:
     """Write the student tables without the personal data of students who graduated before ``year``."""
     names = ("student", "registration", *people.ABOUT_STUDENTS)

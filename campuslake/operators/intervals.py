@@ -2,13 +2,14 @@
 
 For pairs: Spark has no interval join, and joining on the key alone compares every pair
 of intervals that share it (a venue with many events would compare them all).
-Instead every interval is listed once per fixed-width time bucket it touches,
-and intervals meet only inside a (key, bucket).  Work is then bounded by the
-intervals that share a few hours, not by everything a key ever held.
-
-An overlapping pair touches several common buckets; it is kept only in the
-bucket holding the later start (where the overlap begins), so each pair comes
-out exactly once without a distinct.
+Instead time is divided into cells, on several levels with ever wider cells.  An
+interval lives on the level whose cells are just wide enough for it, where it touches
+at most two, and looks for partners there and on all wider levels.  So an interval is
+listed a few times whatever its length, and what a long one meets in its cells
+is likely to overlap it.
+
+An overlapping pair can meet in two cells; it is kept only in the one that holds the
+later start (where the overlap begins), so each pair comes out once without a distinct.
 """
 
 from __future__ import annotations
@@ -18,11 +19,19 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.columns import hours_since_epoch
 
-DEFAULT_BUCKET_HOURS = 4
+#: Hours of the narrowest cells, how much wider the next level's are, and the number of levels:
+#: the widest cells hold 7,600 years.
+CELL_HOURS, WIDER, LEVELS = 4, 16, 7
+
+
+def _cell(ts, level) -> Column:
+    return F.floor(hours_since_epoch(ts) / (CELL_HOURS * F.pow(F.lit(WIDER), level))).cast("long")
 
 
-def bucket_of(ts, hours: int = DEFAULT_BUCKET_HOURS) -> Column:
-    return F.floor(hours_since_epoch(ts) / hours)
+def _level(start: str, end: str) -> Column:
+    """The narrowest level whose cells are as long as the interval."""
+    length = hours_since_epoch(F.col(end)) - hours_since_epoch(F.col(start))
+    return sum((F.when(length > CELL_HOURS * WIDER ** k, 1).otherwise(0) for k in range(LEVELS - 1)), F.lit(0))
 
 
 def valid_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
@@ -31,33 +40,31 @@ def valid_intervals(df: DataFrame, start: str, end: str) -> DataFrame:
                      & (F.col(end) > F.col(start)))
 
 
-def spread_over_buckets(df: DataFrame, start: str, end: str,
-                        hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
-    """One row per (interval, bucket it touches); the end itself is excluded."""
-    last = F.col(end) - F.expr("INTERVAL 1 MICROSECOND")
-    return df.withColumn("_bucket", F.explode(F.sequence(bucket_of(F.col(start), hours),
-                                                         bucket_of(last, hours))))
-
-
-def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str,
-                      hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def overlapping_pairs(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
     """Pairs (a < b) of intervals with the same key that overlap.
 
     Returns key, ``<id>_a``, ``<id>_b``, overlap_start, overlap_end.
     """
-    spans = spread_over_buckets(valid_intervals(df, start, end).select(key, id_col, start, end),
-                                start, end, hours)
-    a = spans.select(F.col(key), F.col("_bucket"), F.col(id_col).alias("_a"),
-                     F.col(start).alias("_as"), F.col(end).alias("_ae"))
-    b = spans.select(F.col(key), F.col("_bucket"), F.col(id_col).alias("_b"),
-                     F.col(start).alias("_bs"), F.col(end).alias("_be"))
-    pairs = a.join(b, [key, "_bucket"]).filter(
-        (F.col("_a") < F.col("_b")) & (F.col("_as") < F.col("_be")) & (F.col("_bs") < F.col("_ae")))
-    later_start = F.greatest("_as", "_bs")
-    return (pairs.filter(F.col("_bucket") == bucket_of(later_start, hours))
-            .select(key, F.col("_a").alias(f"{id_col}_a"), F.col("_b").alias(f"{id_col}_b"),
-                    later_start.alias("overlap_start"),
-                    F.least("_ae", "_be").alias("overlap_end")))
+    spans = valid_intervals(df, start, end).select(
+        F.col(key).alias("_key"), F.col(id_col).alias("_id"), F.col(start).alias("_start"),
+        F.col(end).alias("_end"), _level(start, end).alias("_own"))
+    last = F.col("_end") - F.expr("INTERVAL 1 MICROSECOND")
+
+    def listed(levels: Column) -> DataFrame:
+        rows = spans.withColumn("_level", F.explode(levels))
+        return rows.withColumn("_cell", F.explode(F.sequence(_cell(F.col("_start"), F.col("_level")),
+                                                             _cell(last, F.col("_level")))))
+
+    a, b = listed(F.array("_own")).alias("a"), listed(F.sequence("_own", F.lit(LEVELS - 1))).alias("b")
+    once = (F.col("a._own") > F.col("b._own")) | (F.col("a._id") < F.col("b._id"))
+    later_start = F.greatest("a._start", "b._start")
+    return (a.join(b, (F.col("a._key") == F.col("b._key")) & (F.col("a._level") == F.col("b._level"))
+                   & (F.col("a._cell") == F.col("b._cell")) & (F.col("a._id") != F.col("b._id")) & once
+                   & (F.col("a._start") < F.col("b._end")) & (F.col("b._start") < F.col("a._end")))
+            .filter(F.col("a._cell") == _cell(later_start, F.col("a._level")))
+            .select(F.col("a._key").alias(key), F.least("a._id", "b._id").alias(f"{id_col}_a"),
+                    F.greatest("a._id", "b._id").alias(f"{id_col}_b"), later_start.alias("overlap_start"),
+                    F.least("a._end", "b._end").alias("overlap_end")))
 
 
 def _month(ts: str) -> Column:

@@ -152,15 +152,19 @@ def organizer_portfolio(organizers: DataFrame, events: DataFrame, registrations:
 
 
 def comment_word_counts(feedback: DataFrame) -> DataFrame:
-    """Word frequencies over whole comments; common words are combined map-side."""
+    """Word frequencies over whole comments.
+
+    Each comment's words are sorted, so that the first of equal ones stands for the
+    comment.  Both counts are then sums per word, combined before the shuffle.
+    """
     comments = feedback.select("feedback_id", "comment").filter(
         F.col("comment").isNotNull()).distinct()
-    words = comments.select("feedback_id", F.explode(
-        F.regexp_extract_all("comment", F.lit(WORD_PATTERN), 0)).alias("word"))
-    per_comment = (words.withColumn("word", F.lower("word"))
-                   .groupBy("word", "feedback_id").agg(F.count(F.lit(1)).alias("_n")))
-    return per_comment.groupBy("word").agg(F.sum("_n").alias("occurrences"),
-                                           F.count(F.lit(1)).alias("comments"))
+    found = F.regexp_extract_all("comment", F.lit(WORD_PATTERN), 0)
+    words = comments.select(F.array_sort(F.transform(found, F.lower)).alias("words"))
+    each = words.select(F.explode(F.transform("words", lambda word, i: F.struct(
+        word.alias("word"), ((i == 0) | (F.get("words", i - 1) != word)).alias("first")))).alias("w"))
+    return each.groupBy("w.word").agg(F.count(F.lit(1)).alias("occurrences"),
+                                      F.count_if("w.first").alias("comments"))
 
 
 def sample_feedback_by_event(feedback: DataFrame, fraction: float = 0.1,

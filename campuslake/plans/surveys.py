@@ -46,7 +46,7 @@ def survey_answer_counts(surveys: DataFrame) -> DataFrame:
         .alias("qa")).select("qa.question", "qa.answer").filter(F.col("answer").isNotNull())
     counts = pairs.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("responses"))
     # four rows, one per question: a proven bound, safe to send to every task
-    totals = F.broadcast(pairs.groupBy("question").agg(F.count(F.lit(1)).alias("_answered")))
+    totals = F.broadcast(counts.groupBy("question").agg(F.sum("responses").alias("_answered")))
     return (counts.join(totals, "question")
             .select("question", "answer", "responses",
                     (F.col("responses") / F.col("_answered")).alias("share")))

@@ -2,11 +2,14 @@
 
 Every job reads its table as a file stream (new Parquet files in a folder,
 in any order and any batch split), keeps progress and operator state in a
-checkpoint folder, and writes per micro-batch through ``foreachBatch`` into a
-changelog (see ``changelog``) or a replaced snapshot, so a batch replayed
-after a restart rewrites its own output instead of adding to it.  Each job processes all available
-input (an ``availableNow`` trigger) and returns its current result; running
-it again with the same checkpoint folder resumes where it stopped.
+checkpoint folder, and writes each micro-batch through ``foreachBatch`` into a folder
+of its own (see ``changelog``), so a batch replayed after a restart rewrites its
+output instead of adding to it.  Each job processes all available input (an
+``availableNow`` trigger) and returns its current result; running it again with the
+same checkpoint folder resumes where it stopped.
+
+Counts and rankings are written whole after every batch: one row per event or day.
+Readers need only the newest of these snapshots, and older ones may be deleted.
 
 State: ticket streams deduplicate on ``registration_id`` across batches,
 which keeps one state entry per ticket id (RocksDB-backed with the
@@ -29,6 +32,8 @@ from campuslake.streaming import changelog
 
 REGISTRATION_COUNTS_SCHEMA = "event_id bigint, tickets bigint, cancelled bigint"
 DAILY_SCHEMA = "day date, tickets bigint, guests bigint"
+RANKING_SCHEMA = ("Event_id bigint, EventName string, organizer_id bigint, OrganizerName string, "
+                  "AverageRating int, TotalFeedbacks bigint, RateRank bigint")
 VIOLATION_SCHEMA = "registration_id bigint, rule string"
 
 
@@ -80,8 +85,8 @@ def registration_counts(spark: SparkSession, tickets: DataFrame,
                   F.count(F.lit(1)).alias("tickets"),
                   F.count_if(status_is("ticket_status", "Cancelled")).alias("cancelled")))
     out = folders.output("counts")
-    _run(counts, folders, lambda df, batch_id: changelog.write_batch(df, batch_id, out))
-    return changelog.latest(spark, out, ["event_id"], REGISTRATION_COUNTS_SCHEMA)
+    _run(counts, folders, lambda df, batch_id: changelog.write_batch(df, batch_id, out), mode="complete")
+    return changelog.latest_snapshot(spark, out, REGISTRATION_COUNTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- daily counts
@@ -97,8 +102,8 @@ def daily_registrations(spark: SparkSession, tickets: DataFrame,
                  F.count(F.lit(1)).alias("tickets"),
                  F.count_if(F.col("student_id").isNull()).alias("guests")))
     out = folders.output("daily")
-    _run(daily, folders, lambda df, batch_id: changelog.write_batch(df, batch_id, out))
-    return changelog.latest(spark, out, ["day"], DAILY_SCHEMA)
+    _run(daily, folders, lambda df, batch_id: changelog.write_batch(df, batch_id, out), mode="complete")
+    return changelog.latest_snapshot(spark, out, DAILY_SCHEMA)
 
 
 # ---------------------------------------------------------------- live ranking
@@ -108,8 +113,8 @@ def event_ranking(spark: SparkSession, feedback: DataFrame, events: DataFrame,
 
     The stream keeps per-event rating sums and counts in its state; in
     complete mode each micro-batch hands over the current statistics of every
-    event (one row per event), from which the whole ranking is rewritten to
-    the ``ranking`` output.  The work per batch follows the number of events,
+    event (one row per event), from which the whole ranking is written as a new
+    snapshot of the ``ranking`` output, beside the one that readers may still use.  The work per batch follows the number of events,
     not the length of the stream's history.
     """
     stats = reports.rating_stats(feedback)
@@ -117,10 +122,10 @@ def event_ranking(spark: SparkSession, feedback: DataFrame, events: DataFrame,
 
     def publish(df: DataFrame, batch_id: int) -> None:
         ranking = reports.rank_scores(reports.scores_from_event_stats(df, events, organizers))
-        ranking.write.mode("overwrite").parquet(published)
+        changelog.write_batch(ranking, batch_id, published)
 
     _run(stats, folders, publish, mode="complete")
-    return spark.read.parquet(published)
+    return changelog.latest_snapshot(spark, published, RANKING_SCHEMA)
 
 
 # ---------------------------------------------------------------- validation

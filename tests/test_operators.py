@@ -28,6 +28,8 @@ def _intervals():
         (6, 1, BASE, None),                                                     # no end: ignored
         (7, 2, BASE, BASE + dt.timedelta(hours=1)),
         (8, 2, BASE + dt.timedelta(minutes=59, seconds=59), BASE + dt.timedelta(hours=5)),
+        (80, 4, BASE, dt.datetime(9999, 12, 31)),                              # never really ends
+        (81, 4, BASE + dt.timedelta(days=300), BASE + dt.timedelta(days=700)),
     ]
     for i in range(9, 80):
         start = BASE + dt.timedelta(minutes=rng.randrange(0, 3000))

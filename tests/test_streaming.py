@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from campuslake import jobs
 from campuslake.plans import reports
 from campuslake.sources.tables import read_table
-from campuslake.streaming import jobs as streams
+from campuslake.streaming import changelog, jobs as streams
 from tests.oracle import assert_same
 
 
@@ -140,3 +140,14 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, scratch):
                 jobs.stream_event_ranking, jobs.stream_ticket_validation):
         one_file = sorted(map(str, job(spark, sf0001).collect()))
         assert one_file and sorted(map(str, job(spark, scratch).collect())) == one_file
+
+
+def test_readers_see_only_finished_snapshots(spark, sf0001, scratch):
+    schema = "event_id bigint, tickets bigint"
+    assert changelog.latest_snapshot(spark, f"{scratch}/counts", schema).collect() == []
+    for batch_id, tickets in ((9, 1), (10, 2)):
+        changelog.write_batch(spark.createDataFrame([(7, tickets)], schema), batch_id, f"{scratch}/counts")
+    # a batch that is still being written has no success marker
+    spark.createDataFrame([(7, 3)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/counts/batch_id=11")
+    assert [tuple(r) for r in changelog.latest_snapshot(spark, f"{scratch}/counts", schema).collect()] == [(7, 2)]
