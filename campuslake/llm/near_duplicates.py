@@ -16,7 +16,8 @@ metric, and the join divides that space into regions around pivots:
    linked to sets that differ from the pivot in some of the same shingles (see
    ``_around_pivots``), so the neighbourhood joins again on these differences.
 3. Sets far from the pivot form a smaller region and go on to the next pivot;
-   those between the two radii belong to both parts.
+   those between the two radii belong to both parts.  This ends when what is left to
+   compare grows no faster than the corpus, or when pivots no longer thin it out.
 
 Before two sets are compared, their profiles are: how many of their shingles fall
 into each of PROFILE hash classes.  Profiles overlap at least as much as the sets,
@@ -45,7 +46,9 @@ from campuslake.operators.graph import link_components
 COUNTERS = 1 << 19
 CHUNKS = 32
 CROWDED = 8
-PIVOT_ROUNDS = 2
+#: The fewest rounds of pivots.  More follow while the crowded regions hold over DIRECT_PAIRS pairs
+#: a text and each round leaves at most SHRINKS of them.
+PIVOT_ROUNDS, DIRECT_PAIRS, SHRINKS = 2, 4, 0.9
 #: Sets within this distance of a pivot are settled around it.
 RADIUS = 0.3
 PROFILE = 256
@@ -282,6 +285,12 @@ def _split(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members.join(centers, "pivot", "left_anti"), members.join(centers, "pivot")
 
 
+def _pairs_inside(members: DataFrame) -> float:
+    """An upper bound of the pairs in all regions together."""
+    sizes = members.groupBy("pivot").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return sizes.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0.0
+
+
 def _around_pivots(near: DataFrame, similar: Similarity) -> DataFrame:
     """Pairs (a, b) that may be linked although their pivot is not linked to both.
 
@@ -356,7 +365,9 @@ def _find_groups(documents: DataFrame, least: int, shingle_words: int, text: str
     edge = 1 - RADIUS - (1 - alike)
     lonely, crowded = _split(members)
     pairs, links = reach(couples.union(_direct_pairs(lonely)), alike), []
-    for _ in range(PIVOT_ROUNDS):
+    enough = DIRECT_PAIRS * nodes.count()
+    rounds, before, inside = 0, np.inf, np.inf
+    while rounds < PIVOT_ROUNDS or enough < inside < SHRINKS * before:
         around = crowded.filter("node != center")
         spokes = reach(around.select(F.col("node").alias("a"), F.col("center").alias("b")), edge)
         sets = _elements(pairs.union(spokes), nodes, texts, shingle_words, order)
@@ -373,6 +384,9 @@ def _find_groups(documents: DataFrame, least: int, shingle_words: int, text: str
         lonely, crowded = _split(stored(
             around.join(settled, ["center", "node"], "left_anti").drop("center"), "near-members"))
         pairs = reach(_around_pivots(star, similar).union(_direct_pairs(lonely)), alike)
+        rounds += 1
+        if rounds >= PIVOT_ROUNDS:
+            before, inside = inside, _pairs_inside(crowded)
     pairs = pairs.union(reach(_direct_pairs(crowded), alike))
     links.append(_linked(pairs, _elements(pairs, nodes, texts, shingle_words, order), similar))
     roots = link_components(reduce(DataFrame.union, links), "a", "b")

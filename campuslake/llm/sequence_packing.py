@@ -6,7 +6,7 @@ new sequence is opened with the length that costs least per token expected in
 it; at the end every sequence shrinks to the shortest length that holds its
 contents.
 
-Documents are dealt into groups by hash, and each group is packed by itself.  A
+Documents are dealt into groups by a hash of their row's number, and each group is packed by itself.  A
 group holds thousands of sequences, so what its last sequences leave empty is
 small against the whole.
 """
@@ -78,20 +78,21 @@ def pack_sequences(documents: DataFrame, size: str = "n_tokens", key: str = "doc
     length and a rest; ``start`` is the piece's first token in the document,
     ``place`` its first token in the sequence.  (pack_group, sequence) names a
     sequence.  Documents without tokens keep one row, with no sequence.  Rows
-    that repeat a key are packed one by one.  Other columns are dropped.
+    that repeat a key or lack one are packed one by one.  Other columns are dropped.
     """
     longest = max(lengths)
     # sizes may be costly to compute and are needed twice
-    sized = stored(documents.select(F.col(key).alias("key"),
-                                    F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size")), "pack-sizes")
+    sized = stored(documents.select(
+        F.col(key).alias("key"), F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.monotonically_increasing_id().alias("row")), "pack-sizes")
     total = sized.agg(F.sum("size")).first()[0] or 0
     groups = total // group_tokens + 1
     pieces = sized.select(
-        "key", "size",
+        "key", "size", "row",
         F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)),
                              F.lit(longest).cast("long"))).alias("start")).select(
         "key", "start", F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("n_tokens"),
-        F.pmod(F.xxhash64("key", "start"), F.lit(groups)).alias("pack_group"))
+        F.pmod(F.xxhash64("row", "start"), F.lit(groups)).alias("pack_group"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["key", "start", "n_tokens"], ignore_index=True)

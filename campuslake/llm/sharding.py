@@ -63,8 +63,8 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
     ``size`` is the text's UTF-8 bytes plus 1, ``n_tokens`` the column
     ``tokens`` of the input (none if missing).  ``slot`` counts the documents of a
     shard from 0 without gaps.  A missing text has size 1 and no words, and forms
-    one group with empty texts.  A
-    repeated key is placed like any other row.  Other columns are dropped; join
+    one group with empty texts.  Rows that
+    repeat a key or lack one are placed like any other.  Other columns are dropped; join
     them back by ``key``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -75,6 +75,7 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
         F.regexp_count(body, F.lit(NOT_BLANK + "+")).cast("long").alias("n_words"),
         F.coalesce(F.col(tokens), F.lit(0)).cast("long").alias("n_tokens"),
         F.xxhash64(body).alias("text_hash"),
+        F.monotonically_increasing_id().alias("row"),
     ), "shard-sizes")
     sums = [F.sum("size").alias("size"), F.sum("n_tokens").alias("n_tokens"),
             F.count(F.lit(1)).alias("n_rows")]
@@ -92,9 +93,9 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
 
     # bounded by 3 * BUNDLES rows, see above
     named = rows.join(F.broadcast(own), "text_hash", "left").select(
-        "key", "size", "text_crc32", "n_words", "n_tokens", "text_hash",
+        "key", "size", "text_crc32", "n_words", "n_tokens", "row",
         F.when(F.col("pieces").isNotNull(), F.col("text_hash")).alias("own_text"),
-        F.when(F.col("pieces").isNotNull(), F.pmod(F.xxhash64("key", F.lit(1)), "pieces"))
+        F.when(F.col("pieces").isNotNull(), F.pmod(F.xxhash64("row", F.lit(1)), "pieces"))
         .otherwise(_size_class(F.col("size")) * (BUNDLES // LENGTH_CLASSES)
                    + F.pmod("text_hash", F.lit(BUNDLES // LENGTH_CLASSES))).cast("int").alias("part"))
     # bounded: BUNDLES bundles, 3 * BUNDLES texts, PIECES pieces of at most 3 * n_shards of them
@@ -108,7 +109,7 @@ def assign_shards(documents: DataFrame, n_shards: int = 8, text: str = "text",
         F.broadcast(places.alias("p")),
         F.col("n.own_text").eqNullSafe(F.col("p.own_text")) & (F.col("n.part") == F.col("p.part")))
         .select("key", "size", "text_crc32", "n_words", "n_tokens", "shard",
-                F.pmod(F.xxhash64("key"), F.lit(CELLS)).cast("int").alias("cell")))
+                F.pmod(F.xxhash64("row"), F.lit(CELLS)).cast("int").alias("cell")))
     return number_slots(placed).withColumnRenamed("key", key)
 
 

@@ -26,7 +26,8 @@ from campuslake.llm.storage import stored
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-SHARD_WORDS = 500_000
+#: Words of a shard, and the most shards of a source: those of larger sources grow instead.
+SHARD_WORDS, MOST_SHARDS = 500_000, 1 << 16
 
 
 def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
@@ -77,7 +78,7 @@ def _plan_sources(weights: tuple[int, ...], shard_words: int):
         w = np.array([weights[i % len(weights)] for i in range(len(table))])
         table["target"] = targets(table["source_size"].to_numpy(), w)
         table["words"] = apportion(table["target"].to_numpy(), int(table["source_size"].sum()))
-        table["n_shards"] = table["source_size"] // shard_words + 1
+        table["n_shards"] = np.minimum(table["source_size"] // shard_words + 1, MOST_SHARDS)
         return table[["source", "source_size", "target", "words", "n_shards"]]
     return plan
 

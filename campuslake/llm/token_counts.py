@@ -99,12 +99,24 @@ def _parts(text: bytes, limit: int) -> Iterator[bytes]:
     yield text[at:]
 
 
+class _Known(dict):
+    """Token counts of known pieces; looking up others gives 0 and notes them in ``missed``."""
+
+    def __init__(self):
+        super().__init__()
+        self.missed: list[bytes] = []
+
+    def __missing__(self, piece: bytes) -> int:
+        self.missed.append(piece)
+        return 0
+
+
 class PieceCounter:
     """Token counts of texts as sums over their white-space separated pieces."""
 
     def __init__(self, lengths: Callable[[list[str]], list[int]]):
         self.lengths = lengths
-        self.known: dict[bytes, int] = {}
+        self.known = _Known()
 
     def __call__(self, texts: list[str | None]) -> list[int]:
         counts = []
@@ -116,15 +128,20 @@ class PieceCounter:
         return counts
 
     def _count(self, texts: list[bytes]) -> list[int]:
-        pieces = [t.split() for t in texts]     # bytes split at the six ASCII blanks
-        new = set().union(*pieces).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known = {}
-            new = set().union(*pieces)
-        for batch in _batches((p.decode() for p in new), BATCH_BYTES):
-            self.known.update(zip((p.encode() for p in batch), self.lengths(batch)))
-        look = self.known.__getitem__
-        return [sum(map(look, p)) for p in pieces]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known = _Known()
+        look, missed = self.known.__getitem__, self.known.missed
+        counts, ends = [], []
+        for text in texts:      # bytes split at the six ASCII blanks
+            counts.append(sum(map(look, text.split())))
+            ends.append(len(missed))
+        if missed:
+            for batch in _batches((p.decode() for p in set(missed)), BATCH_BYTES):
+                self.known.update(zip((p.encode() for p in batch), self.lengths(batch)))
+            for i, (start, end) in enumerate(zip([0, *ends], ends)):
+                counts[i] += sum(map(look, missed[start:end]))
+            missed.clear()
+        return counts
 
 
 @lru_cache(maxsize=2)

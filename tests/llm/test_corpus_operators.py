@@ -184,6 +184,37 @@ def test_search_equals_all_products(spark):
     assert found == want
 
 
+@pytest.mark.parametrize("scale", [np.ones(16), 4.0 ** -np.arange(16)])
+def test_pruned_terms_leave_the_best_matches_whole(monkeypatch, scale):
+    monkeypatch.setattr(vector_search, "CHUNK", 64)
+    rnd = np.random.default_rng(4)
+    vectors = np.floor(200 * scale * rnd.normal(size=(1500, 16)))
+    vectors[700:720] = vectors[3]       # ties
+    ids = rnd.permutation(1500)
+    at, found, scores = vector_search.best_matches(vectors[:150], ids[:150], vectors, ids, 5)
+    for i in range(150):
+        products = vectors @ vectors[i]
+        best = [j for j in np.lexsort((ids, -products)) if ids[j] != ids[i]][:5]
+        assert found[at == i].tolist() == ids[best].tolist() and scores[at == i].tolist() == products[best].tolist()
+
+
+def test_different_vectors_of_one_key_are_separate_queries(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0])]
+    found = vector_search.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                 F.expr("vec_id = 0"), k=1, scale=1).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 1), (0, 1, 2, 2)]
+
+
+def test_rows_without_a_key_are_spread(spark):
+    frame = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(100).alias("n_tokens"),
+                                     F.lit("a b").alias("text"))
+    groups = sequence_packing.pack_sequences(frame, group_tokens=20_000).groupBy("pack_group").count().collect()
+    assert len(groups) > 5 and max(r["count"] for r in groups) < 500
+    shards = sharding.assign_shards(frame, n_shards=4).groupBy("shard").agg(
+        F.count("*").alias("n"), F.countDistinct("slot").alias("slots"), F.max("slot").alias("last")).collect()
+    assert len(shards) == 4 and all(r.n == r.slots == r.last + 1 and r.n < 700 for r in shards)
+
+
 def test_quality_model_on_held_out_rows():
     rnd = np.random.default_rng(2)
     x = rnd.uniform(-1, 1, (4000, 4))
