@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from campuslake.llm import near_duplicates
 from campuslake.llm.near_duplicates import find_groups
 
 
@@ -68,3 +69,16 @@ def test_odd_rows(spark):
     found = Counter(map(tuple, find_groups(frame).collect()))
     assert found == Counter([(5, 1, 5), (5, 1, 5), (None, 1, 5), (7, 0, 7), (8, 0, 8)])
     assert find_groups(frame.limit(0)).count() == 0
+
+
+def test_more_pivots_leave_the_groups_whole(spark, monkeypatch):
+    rounds = []
+    inside = near_duplicates._pairs_inside
+    monkeypatch.setattr(near_duplicates, "_pairs_inside", lambda members: rounds.append(inside(members)) or rounds[-1])
+    monkeypatch.setattr(near_duplicates, "PIVOT_ROUNDS", 1)
+    monkeypatch.setattr(near_duplicates, "DIRECT_PAIRS", 0)
+    monkeypatch.setattr(near_duplicates, "RADIUS", 0.0)     # no text is settled around a pivot, so more must follow
+    rows = made_up_texts(3)
+    found = find_groups(spark.createDataFrame(rows, "doc_id long, text string"), 85, 4)
+    assert Counter(map(tuple, found.collect())) == groups_of_all_pairs(rows, 85, 4)
+    assert len(rounds) > 1
