@@ -127,8 +127,9 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     blocks = n[1] // TILE_QUERIES + 1
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(n[0] // TILE_VECTORS + 1, min(cores // blocks, n[0] // LEAST_VECTORS))
-    shard = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards))
-    block = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks))
+    # both sides name a tile with the same type: equal numbers of different types hash to different partitions
+    shard = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(shards)).cast("int")
+    block = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(blocks)).cast("int")
     candidates = rows.select("id", "v", shard.alias("shard"),
                              F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     queries = rows.filter("is_query").select(

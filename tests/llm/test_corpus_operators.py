@@ -198,6 +198,22 @@ def test_pruned_terms_leave_the_best_matches_whole(monkeypatch, scale):
         assert found[at == i].tolist() == ids[best].tolist() and scores[at == i].tolist() == products[best].tolist()
 
 
+def test_search_meets_every_tile_in_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TILE_VECTORS", 50)
+    monkeypatch.setattr(vector_search, "TILE_QUERIES", 2)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(301)], "vec_id long, embedding array<float>")
+        found = vector_search.search(frame, F.expr("vec_id % 50 = 0"), k=2, scale=1).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    want = {(q, r + 1, v, q * v + 1) for q in range(50, 301, 50)
+            for r, v in enumerate([v for v in (300, 299, 298) if v != q][:2])} | {(0, 1, 1, 1), (0, 2, 2, 1)}
+    assert {tuple(r) for r in found} == want
+
+
 def test_different_vectors_of_one_key_are_separate_queries(spark):
     rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0])]
     found = vector_search.search(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
