@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from campuslake.functions.columns import status_is
 from campuslake.operators.graph import bipartite_walk_rank, connected_components
 from campuslake.operators.ranking import rank_by_score
+from campuslake.session import stored
 
 MIN_SHARED_STUDENTS = 5
+#: Event pairs that one task counts, so that its counts fit into memory.
+TASK_PAIRS = 4_000_000
 
 
 def attendance_edges(registrations: DataFrame) -> DataFrame:
@@ -48,19 +51,29 @@ def event_cooccurrence(registrations: DataFrame,
     """Pairs of events (a < b) attended by at least ``min_shared`` common students.
 
     Events with fewer attendees than the threshold cannot qualify and are
-    removed first.  Pair counts are combined map-side per (a, b), and the
-    self-join on student lets adaptive execution split a student with very
-    many events across tasks.
+    removed first.  Every student's events are listed from the least to the most
+    attended one, and each event receives the rest of its students' lists.  So the
+    pairs are counted where their first event is, without being shuffled one by one,
+    and an event with very many attendees receives only short lists.
     """
     edges = attendance_edges(registrations)
     big = (edges.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") >= min_shared).select("event_id"))
-    kept = edges.join(big, "event_id", "left_semi")
-    a = kept.select("student_id", F.col("event_id").alias("event_a"))
-    b = kept.select("student_id", F.col("event_id").alias("event_b"))
-    return (a.join(b, "student_id").filter(F.col("event_a") < F.col("event_b"))
-            .groupBy("event_a", "event_b").agg(F.count(F.lit(1)).alias("shared_students"))
-            .filter(F.col("shared_students") >= min_shared))
+           .filter(F.col("_n") >= min_shared))
+    lists = stored(edges.join(big, "event_id").groupBy("student_id").agg(
+        F.sort_array(F.collect_list(F.struct("_n", "event_id")))["event_id"].alias("_events"))
+        .filter(F.size("_events") > 1).select("_events"), "attended")
+    size = F.size("_events").cast("long")
+    pairs = lists.agg(F.coalesce(F.sum(size * (size - 1) / 2), F.lit(0))).first()[0]
+    tasks = max(registrations.sparkSession.sparkContext.defaultParallelism, int(pairs // TASK_PAIRS) + 1)
+    rest = (lists.select("_events", F.posexplode("_events").alias("_at", "_event"))
+            .filter(F.col("_at") + 1 < F.size("_events"))
+            .select("_event", F.slice("_events", F.col("_at") + 2, F.size("_events")).alias("_later"))
+            .repartition(tasks, "_event"))
+    return (rest.select("_event", F.explode("_later").alias("_other"))
+            .groupBy("_event", "_other").agg(F.count(F.lit(1)).alias("shared_students"))
+            .filter(F.col("shared_students") >= min_shared)
+            .select(F.least("_event", "_other").alias("event_a"), F.greatest("_event", "_other").alias("event_b"),
+                    "shared_students"))
 
 
 # Reference SQL (DuckDB dialect) over tables registered under their own names.

@@ -35,6 +35,19 @@ def test_cooccurrence_matches_sql(spark, sf001):
     assert_same(jobs.event_cooccurrence(spark, sf001), sf001, graphs.EVENT_COOCCURRENCE_SQL)
 
 
+def test_event_pairs_are_counted_without_a_shuffle_of_pairs(spark, capsys):
+    attended = [(s, e) for s in range(6) for e in (1, 2, 3)] + [(s, 4) for s in range(4)] + [(9, 1), (9, 1)]
+    tickets = spark.createDataFrame([(i, s, e, "Attended") for i, (s, e) in enumerate(attended)],
+                                    "registration_id long, student_id long, event_id long, ticket_status string")
+    pairs = graphs.event_cooccurrence(tickets)
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 6), (1, 3, 6), (2, 3, 6)]
+    assert len(graphs.event_cooccurrence(tickets, min_shared=4).collect()) == 6
+    capsys.readouterr()
+    graphs.event_cooccurrence(tickets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1     # of the students' lists
+
+
 def test_walk_rank_equals_dense_power_iteration(spark):
     import numpy as np
     pairs = [(1, 10), (1, 11), (2, 11), (3, 11), (3, 12), (4, 12), (4, 13), (5, 10)]
