@@ -42,6 +42,24 @@ def test_attendance_auc(spark, sf001):
     assert auc >= 0.65, auc
 
 
+def test_tickets_are_joined_once_for_all_rates(spark, sf0001):
+    tables = [jobs.scan_table(spark, sf0001, n) for n in ("registration", "campus_event", "student")]
+    features = prediction.attendance_features(*tables)
+    assert not [f for f in features.inputFiles() if "registration.parquet" in f]
+
+
+def test_rates_leave_out_the_rows_own_fold(spark):
+    rows = spark.createDataFrame([(i, i % 3, float(i % 2)) for i in range(60)], "id long, k long, y double")
+    train = F.col("id") % 5 != 0
+    got = {r.id: r.rate for r in prediction.target_encode(rows, {"k": "rate"}, "y", train, "id").collect()}
+    folds = {r.id: r.f for r in rows.select("id", F.when(train, F.pmod(F.xxhash64("id"), F.lit(5))).alias("f")).collect()}
+    known = [i for i in range(60) if folds[i] is not None]
+    prior = sum(i % 2 for i in known) / len(known)
+    for i in range(60):
+        others = [j % 2 for j in known if j % 3 == i % 3 and folds[j] != folds[i]]
+        assert math.isclose(got[i], (sum(others) + 5 * prior) / (len(others) + 5))
+
+
 def test_rating_rmse_beats_mean(spark, sf001):
     pred = jobs.rating_prediction(spark, sf001)
     fb = jobs.scan_table(spark, sf001, "feedback").dropDuplicates(["feedback_id"])
