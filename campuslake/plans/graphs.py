@@ -19,10 +19,14 @@ MIN_SHARED_STUDENTS = 5
 TASK_PAIRS = 4_000_000
 
 
-def attendance_edges(registrations: DataFrame) -> DataFrame:
+def attended_tickets(registrations: DataFrame) -> DataFrame:
     return (registrations.filter(F.col("student_id").isNotNull()
                                  & status_is("ticket_status", "Attended"))
-            .select("student_id", "event_id").distinct())
+            .select("student_id", "event_id"))
+
+
+def attendance_edges(registrations: DataFrame) -> DataFrame:
+    return attended_tickets(registrations).distinct()
 
 
 def attendee_communities(registrations: DataFrame) -> DataFrame:
@@ -37,11 +41,8 @@ def event_influence_rank(registrations: DataFrame) -> DataFrame:
     Returns event_id, attendees, influence (scores sum to 1) and influence_rank
     (1 is the most central event; ties share a rank).
     """
-    edges = attendance_edges(registrations)
-    scores = bipartite_walk_rank(edges, "student_id", "event_id")
-    attendees = edges.groupBy("event_id").agg(F.count(F.lit(1)).alias("attendees"))
-    scored = scores.join(attendees, "event_id").select(
-        "event_id", "attendees", F.col("score").alias("influence"))
+    scored = bipartite_walk_rank(attended_tickets(registrations), "student_id", "event_id").select(
+        "event_id", F.col("degree").alias("attendees"), F.col("score").alias("influence"))
     return rank_by_score(scored, "influence", "influence_rank").select(
         "event_id", "attendees", "influence", F.col("influence_rank").cast("int"))
 

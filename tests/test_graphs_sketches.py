@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from campuslake import jobs
 from campuslake.operators.graph import bipartite_walk_rank, connected_components
 from campuslake.plans import graphs, sketches
@@ -69,6 +71,22 @@ def test_walk_rank_equals_dense_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
 
 
+def test_walk_rank_settles_in_few_rounds_on_a_long_chain(spark):
+    """Event i shares one student with event i + 1; repeated edges change nothing."""
+    n = 40
+    edges = [(s, e) for s in range(n - 1) for e in (s, s + 1)]
+    rows = bipartite_walk_rank(spark.createDataFrame(edges + edges[:9], "student_id long, event_id long"),
+                               "student_id", "event_id").collect()
+    walk = np.zeros((n, n))
+    for s in range(n - 1):
+        for a in (s, s + 1):
+            walk[[s, s + 1], a] += 0.5 / (1 if a in (0, n - 1) else 2)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n))
+    assert len(rows) == n and all(math.isclose(r.score, exact[r.event_id], rel_tol=1e-6) for r in rows)
+    assert {r.event_id: r.degree for r in rows} == {e: 1 if e in (0, n - 1) else 2 for e in range(n)}
+    assert rows[0].rounds <= 30
+
+
 def test_influence_rank_columns(spark, sf0001):
     out = jobs.event_influence_rank(spark, sf0001)
     rows = out.collect()
