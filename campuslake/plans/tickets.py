@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from campuslake.functions.columns import (STATES_AS_OF, is_past_event, normalized_email,
                                           status_is)
+from campuslake.operators import keys
 from campuslake.operators.ranking import running_position, top_k_per_group
 
 
@@ -228,18 +229,19 @@ def top_events_by_registrations(events: DataFrame, registrations: DataFrame,
 def seat_allocation(registrations: DataFrame, events: DataFrame, venues: DataFrame) -> DataFrame:
     """Every active ticket's place in its event's queue, and whether that place has a seat.
 
-    Tickets queue by booking date, then id.  Places are counted per month of booking
-    and carried over, so a very popular event is not queued in one task.
+    Tickets queue by booking date, then id.  All queues are numbered as one, in ranges of
+    equal size, and an event's places count from its first number; so a very popular
+    event is not queued in one task.
     """
     capacity = (events.select("event_id", "venue_id")
                 .join(venues.filter("capacity > 0").select("venue_id", "capacity"), "venue_id"))
-    active = (distinct_tickets(registrations, "event_id", "registration_date", "ticket_status")
-              .filter(status_is("ticket_status", "Pending", "Confirmed", "Attended"))
-              .select("registration_id", "event_id", "registration_date"))
-    month = F.coalesce(F.trunc("registration_date", "month"), F.to_date(F.lit("0001-01-01")))     # undated ones first
-    queue = running_position(active, ["event_id"], month,
-                             [F.col("registration_date"), F.col("registration_id")], "queue_position")
-    return queue.join(capacity, "event_id").select(
+    active = (registrations.filter(status_is("ticket_status", "Pending", "Confirmed", "Attended"))
+              .select("registration_id", "event_id", "registration_date").distinct())
+    # tickets without a date come first
+    numbered = keys.assign_keys(active, ["event_id", "registration_date", "registration_id"], "_number")
+    first = numbered.groupBy("event_id").agg(F.min("_number").alias("_first")).join(capacity, "event_id")
+    queue = numbered.join(first, "event_id").withColumn("queue_position", F.col("_number") - F.col("_first") + 1)
+    return queue.select(
         "registration_id", "event_id", "queue_position", (F.col("queue_position") <= F.col("capacity")).alias("seated"),
         F.when(F.col("queue_position") > F.col("capacity"), F.col("queue_position") - F.col("capacity"))
         .alias("waiting_position"))

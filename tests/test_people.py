@@ -62,6 +62,17 @@ def test_last_seat_and_first_in_waiting(spark):
     assert found == {(5, 1, 1, True, None), (3, 1, 2, True, None), (4, 1, 3, False, 1)}
 
 
+def test_the_queue_of_one_event_is_not_numbered_in_one_task(spark):
+    events = table(spark, "campus_event", [event(1, venue_id=1)])
+    venues = table(spark, "venue", [{"venue_id": 1, "capacity": 150}])
+    rows = [ticket(i, 1, day=1 + i % 2) for i in range(200)]
+    queue = tickets.seat_allocation(table(spark, "registration", rows), events, venues)
+    assert "row_number" not in queue._jdf.queryExecution().toString()
+    found = {r.registration_id: (r.queue_position, r.seated, r.waiting_position) for r in queue.collect()}
+    order = sorted(range(200), key=lambda i: (i % 2, i))
+    assert found == {i: (n, n <= 150, n - 150 if n > 150 else None) for n, i in enumerate(order, 1)}
+
+
 def test_students_return_in_a_later_year(spark):
     months = table(spark, "campus_event", [event(1), event(2, 24 * 31), event(3, 24 * 366)])
     rows = [ticket(1, 1, 1), ticket(2, 1, 1), ticket(3, 3, 1), ticket(4, 1, 2), ticket(5, 2, 3, "attended "),
