@@ -21,7 +21,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake import model
@@ -73,35 +73,42 @@ def _later_repeats(rows: DataFrame, n_keys: int) -> DataFrame:
 def _take_valid_rows(batch: DataFrame, spec: model.Table, parents: dict[str, DataFrame],
                      out_root: str) -> tuple[str, int, int, int]:
     """Store the valid rows of one table and the rejected ones with their reasons."""
-    spark, names = batch.sparkSession, spec.column_names
-    rows = stored(batch.select(*names, F.monotonically_increasing_id().alias("_row")), f"batch-{spec.name}")
-    broken = stored(
-        rows.select("_row", F.explode(quality.broken_row_rules(spec)).alias("rule"))
-        .union(quality.broken_references(rows, spec, parents, "_row")), f"broken-{spec.name}")
-
-    key_sets = _key_sets(spec)
+    spark, names, key_sets = batch.sparkSession, spec.column_names, _key_sets(spec)
+    checked = quality.with_broken_rules(batch.select(*names), spec, parents, "broken_rules")
+    valid = F.size("broken_rules") == 0
     # rows that agree in the first column may stay in any order; their content decides, for equal reruns
-    order = F.struct(names[0], F.xxhash64(*names).alias("content"), "_row").alias("_order")
-    keyed = rows.select("_row", order, *[F.struct(*[c.alias(f"c{i}") for i, c in enumerate(cols)]).alias(f"_key{k}")
-                                         for k, cols in enumerate(key_sets.values())])
-    repeats = _later_repeats(keyed.join(broken, "_row", "left_anti"), len(key_sets))
-    rejected = stored(broken.select("_row").union(repeats).distinct(), f"rejected-{spec.name}")
-
-    # a rejected row also breaks the keys that an earlier stored row has
-    kept, left_out = keyed.join(rejected, "_row", "left_anti"), keyed.join(rejected, "_row", "left_semi")
-    reasons = [broken]
-    for k, rule in enumerate(key_sets):
-        owner = kept.select(F.col(f"_key{k}"), F.col("_order").alias("_owner"))
-        reasons.append(left_out.join(owner, f"_key{k}").filter("_owner < _order").select("_row", F.lit(rule)))
-    reasons = reduce(DataFrame.union, reasons).groupBy("_row").agg(
-        F.array_sort(F.collect_set("rule")).alias("broken_rules"))
-
-    loading.as_stored(rows.join(rejected, "_row", "left_anti"), spec.name).write.mode("overwrite").parquet(
-        table_path(out_root, spec.name))
-    rows.join(reasons, "_row").select(*names, "broken_rules").write.mode("overwrite").parquet(
+    order = [F.col(names[0]), F.xxhash64(*names)]
+    if len(key_sets) == 1:
+        # the first valid row of a key stays, and every later one breaks the key
+        [(rule, key)] = key_sets.items()
+        earlier = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        rows = stored(checked.withColumn("_taken", F.max(valid).over(earlier)).select(*names, F.when(
+            F.col("_taken"), F.array_append("broken_rules", F.lit(rule))).otherwise(F.col("broken_rules"))
+            .alias("broken_rules")), f"batch-{spec.name}")
+        kept, rejected = rows.filter(valid), rows.filter(~valid)
+    else:
+        rows = stored(checked.withColumn("_row", F.monotonically_increasing_id()), f"batch-{spec.name}")
+        keyed = rows.select("_row", valid.alias("_valid"), F.struct(*order, "_row").alias("_order"), *[
+            F.struct(*[c.alias(f"c{i}") for i, c in enumerate(cols)]).alias(f"_key{k}")
+            for k, cols in enumerate(key_sets.values())])
+        repeats = stored(_later_repeats(keyed.filter("_valid").drop("_valid"), len(key_sets)), f"repeats-{spec.name}")
+        # a rejected row also breaks the keys that an earlier stored row has
+        first = keyed.filter("_valid").join(repeats, "_row", "left_anti")
+        left_out = keyed.filter("not _valid").union(keyed.join(repeats, "_row", "left_semi").select(keyed.columns))
+        shared = [left_out.join(first.select(f"_key{k}", F.col("_order").alias("_owner")), f"_key{k}")
+                  .filter("_owner < _order").select("_row", F.lit(rule).alias("rule")) for k, rule in enumerate(key_sets)]
+        shared = stored(reduce(DataFrame.union, shared).groupBy("_row").agg(F.collect_set("rule").alias("_shared")),
+                        f"shared-{spec.name}")
+        kept = rows.filter(valid).join(repeats, "_row", "left_anti")
+        rejected = rows.join(shared, "_row", "left").filter(~valid | F.col("_shared").isNotNull()).withColumn(
+            "broken_rules", F.concat("broken_rules", F.coalesce("_shared", F.array().cast("array<string>"))))
+
+    loading.as_stored(kept, spec.name).write.mode("overwrite").parquet(table_path(out_root, spec.name))
+    rejected.select(*names, F.array_sort("broken_rules").alias("broken_rules")).write.mode("overwrite").parquet(
         rejected_path(out_root, spec.name))
-    n_rows, n_rejected = rows.count(), rejected.count()
-    return spec.name, n_rows, n_rows - n_rejected, n_rejected
+    n_rows = rows.count()
+    n_stored = spark.read.schema(declared_schema(spec.name, loaded=True)).parquet(table_path(out_root, spec.name)).count()
+    return spec.name, n_rows, n_stored, n_rows - n_stored
 
 
 def refresh_with_quarantine(spark: SparkSession, batches: dict[str, DataFrame], out_root: str) -> DataFrame:
@@ -114,12 +121,13 @@ def refresh_with_quarantine(spark: SparkSession, batches: dict[str, DataFrame],
     """
     ensure_checkpoint_dir(spark)
     names, results = model.load_order(batches), []
-    loaded = lambda name: spark.read.schema(declared_schema(name, loaded=True)).parquet(table_path(out_root, name))
+    loaded = lambda name: quality.known_ids(
+        spark.read.schema(declared_schema(name, loaded=True)).parquet(table_path(out_root, name)), name)
     # tables of one level do not refer to each other: their jobs run side by side
     for level in sorted({model.table(n).level for n in names}):
         current = [n for n in names if model.table(n).level == level]
         parents = {p: loaded(p) if p in names else spark.createDataFrame([], declared_schema(p))
-                   for n in current for p in quality.PARENTS_OF.get(n, [])}
+                   for p in dict.fromkeys(p for n in current for p in quality.PARENTS_OF.get(n, []))}
         with ThreadPoolExecutor(max_workers=len(current)) as pool:
             results += pool.map(lambda n: _take_valid_rows(batches[n], model.table(n), parents, out_root), current)
     return spark.createDataFrame(results, "table_name string, rows_read bigint, rows_stored bigint, rows_rejected bigint")

@@ -208,8 +208,9 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
             for name, row in zip(current, pool.map(load_one, current)):
                 done[name] = row
         for name in current:
-            written[name] = spark.read.schema(declared_schema(name, loaded=True)).parquet(
-                table_path(out_root, name))
+            if name in quality.REFERRED_TO:
+                written[name] = quality.known_ids(spark.read.schema(declared_schema(name, loaded=True)).parquet(
+                    table_path(out_root, name)), name)
     results = [tuple(done[n][k] for k in ("table_name", "rows_read", "violations", "written",
                                            "rows_written")) for n in names]
     return spark.createDataFrame(results, REFRESH_COLUMNS)

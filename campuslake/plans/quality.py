@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from campuslake import model
 from campuslake.functions.columns import (fits_decimal, normalized_status, utf8_length,
                                           utf16_length)
+from campuslake.session import stored
 
 ROW_KINDS = ("not_null", "range", "allowed", "time_order", "length", "type_bounds")
 KEY_KINDS = ("primary_key", "composite_key", "unique")
@@ -113,6 +114,15 @@ def id_blocks(parent: DataFrame, key: str) -> DataFrame:
         F.expr(f"bit_or(shiftleft(1L, cast(pmod({key}, {ID_BLOCK}) as int)))").alias("_ids"))
 
 
+def known_ids(parent: DataFrame, name: str) -> DataFrame:
+    """The ids of table ``name`` as stored blocks, to be given as a parent in place of the table.
+
+    Spark knows the size of what is stored, so it sends small sets to every task
+    instead of shuffling the rows that refer to them.
+    """
+    return stored(id_blocks(parent, model.table(name).key[0]), f"ids-{name}")
+
+
 def _without_parents(df: DataFrame, spec: model.Table, foreign_keys: list[model.ForeignKey],
                      parents: dict[str, DataFrame], rules: str) -> DataFrame:
     """Add to the array ``rules`` the name of each reference rule that a row breaks."""
@@ -122,8 +132,9 @@ def _without_parents(df: DataFrame, spec: model.Table, foreign_keys: list[model.
         broken = ref.isNotNull()
         if known is not None:
             # rows without a reference are spread out, should the join need a shuffle
+            ids = known if "_ids" in known.columns else id_blocks(known, fk.parent_key)
             block = F.coalesce(F.floor(ref / ID_BLOCK), F.pmod(F.xxhash64(*spec.row_key_columns), F.lit(1 << 20)))
-            df = df.withColumn("_of", block).join(id_blocks(known, fk.parent_key), F.col("_of") == F.col("_block"), "left")
+            df = df.withColumn("_of", block).join(ids, F.col("_of") == F.col("_block"), "left")
             found = F.expr(f"shiftrightunsigned(_ids, cast(pmod({fk.column}, {ID_BLOCK}) as int)) & 1")
             broken = broken & (F.coalesce(found, F.lit(0)) == 0)
         df = df.withColumn(rules, F.when(broken, F.array_append(rules, name)).otherwise(F.col(rules)))
@@ -131,6 +142,11 @@ def _without_parents(df: DataFrame, spec: model.Table, foreign_keys: list[model.
     return df
 
 
+def with_broken_rules(df: DataFrame, spec: model.Table, parents: dict[str, DataFrame], name: str) -> DataFrame:
+    """Add the array ``name`` of the row and reference rules that each row breaks."""
+    return _without_parents(df.withColumn(name, broken_row_rules(spec)), spec, list(spec.foreign_keys), parents, name)
+
+
 def broken_references(df: DataFrame, spec: model.Table, parents: dict[str, DataFrame], row: str) -> DataFrame:
     """(row, rule) for every reference of ``df`` that names no parent; ``row`` identifies its rows."""
     columns = dict.fromkeys([row, *spec.row_key_columns, *[fk.column for fk in spec.foreign_keys]])
@@ -257,6 +273,7 @@ PARENTS_OF = {
     "event_equipment": ["campus_event", "equipment"],
     "event_coordinator": ["campus_event", "coordinator"],
 }
+REFERRED_TO = {parent for parents in PARENTS_OF.values() for parent in parents}
 
 
 def tables_read_by(check: str) -> list[str]:

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from campuslake import jobs, model
 from campuslake.plans import quality
@@ -125,3 +126,22 @@ def test_staff_tables_are_validated_and_loaded(spark, scratch):
     assert out["coordinator"].written and not out["event_coordinator"].written
     # the event's category, venue and organizer batches were not given: its references fail
     assert out["campus_event"].violations == 3
+
+
+def test_valid_references_are_not_shuffled_however_many_parents_there_are(spark):
+    """The set of 200,000 ids is far smaller than the table; the limit lies between them."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "200k")
+    try:
+        students = spark.range(200_000).withColumnRenamed("id", "student_id")
+        events = spark.range(200_000).withColumnRenamed("id", "event_id")
+        parents = {"student": quality.known_ids(students, "student"), "campus_event": quality.known_ids(events, "campus_event")}
+        rows = spark.range(5, 300_000, 99_999).select(
+            F.col("id").alias("event_id"), F.col("id").alias("student_id"), F.col("id").alias("registration_id"))
+        broken = quality.broken_references(rows, model.REGISTRATION, parents, "registration_id")
+        assert "SortMergeJoin" not in broken._jdf.queryExecution().toString()
+        assert {tuple(r) for r in broken.collect()} == {
+            (200_003, "foreign_key:event_id"), (200_003, "foreign_key:student_id")}
+    finally:
+        spark.conf.set(limit, before)
