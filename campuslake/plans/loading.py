@@ -188,8 +188,7 @@ def _refresh(spark: SparkSession, batches: dict[str, DataFrame], out_root: str,
                                                "written", "rows_written")}
         batch = batches[name].select(*model.table(name).column_names)
         parents = {p: written.get(p, _empty(spark, p)) for p in quality.PARENTS_OF.get(name, [])}
-        bad = quality.violations({name: batch}, parents=parents)
-        rows_read, violations = batch.count(), bad.count()
+        rows_read, violations = batch.count(), quality.count_violations(batch, model.table(name), parents)
         accepted = violations == 0
         out = batch if accepted else batch.limit(0)
         as_stored(out, name).write.mode("overwrite").parquet(table_path(out_root, name))

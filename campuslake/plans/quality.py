@@ -235,6 +235,26 @@ def violations(tables: dict[str, DataFrame], kinds=ALL_KINDS,
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def count_violations(df: DataFrame, spec: model.Table, parents: dict[str, DataFrame]) -> int:
+    """How many distinct rules and row keys ``violations`` lists for one table.
+
+    The rules that a key's rows break are combined as bits of one number, so a table
+    whose every row breaks a rule is counted without listing names and keys as text.
+    """
+    keys = [F.col(c) for c in spec.row_key_columns]
+    complete = reduce(lambda a, b: a & b, [k.isNotNull() for k in keys])    # other keys count as one
+    names = [name for name, _ in row_rules(spec)] + [model.rule_name("foreign_key", fk.column) for fk in spec.foreign_keys]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), [
+        F.when(F.array_contains("_rules", name), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+        for i, name in enumerate(names)])
+    broken = with_broken_rules(df, spec, parents, "_rules").filter(F.size("_rules") > 0)
+    per_key = (broken.select(*[F.when(complete, k).alias(f"_k{i}") for i, k in enumerate(keys)], bits.alias("_bits"))
+               .groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.bit_or("_bits").alias("_bits")))
+    counts = [per_key.agg(F.sum(F.bit_count("_bits")).cast("long").alias("n"))]
+    counts += [part.distinct().agg(F.count(F.lit(1)).alias("n")) for part in key_violations(df, spec)]
+    return reduce(DataFrame.union, counts).agg(F.sum("n")).first()[0] or 0
+
+
 def constraint_report(tables: dict[str, DataFrame],
                       parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Violations per (table, rule) for every declared rule; rules that hold give no row."""

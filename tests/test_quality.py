@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from campuslake import jobs, model
 from campuslake.plans import quality
+from campuslake.sources.tables import read_table
 from tests.oracle import assert_same
 
 CHECK_JOBS = [(name, getattr(jobs, name)) for name in quality.CHECKS]
@@ -145,3 +146,13 @@ def test_valid_references_are_not_shuffled_however_many_parents_there_are(spark)
             (200_003, "foreign_key:event_id"), (200_003, "foreign_key:student_id")}
     finally:
         spark.conf.set(limit, before)
+
+
+@pytest.mark.parametrize("name", ["registration", "feedback", "event_volunteer", "event_category"])
+def test_violations_are_counted_as_they_are_listed(spark, sf0001, name):
+    """Without stored events every reference to one is broken."""
+    rows = read_table(spark, sf0001, name)
+    parents = {"student": read_table(spark, sf0001, "student"), "campus_event": read_table(spark, sf0001, "campus_event").limit(0)}
+    rows = rows.union(rows.limit(3)).union(rows.limit(2).withColumn(rows.columns[0], F.lit(None).cast("long")))
+    listed = quality.violations({name: rows}, parents=parents).count()
+    assert quality.count_violations(rows, model.table(name), parents) == listed > 0
