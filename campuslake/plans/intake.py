@@ -5,8 +5,8 @@
 * ``apply_ticket_changes``     new and changed tickets merged into the stored ones
 
 A row that is not taken keeps its values as received and lists every rule it
-breaks.  Batches are stored once, with a number for each row, before they are
-checked; what is checked and what is written are then the same rows.
+breaks.  Batches are stored once, before their valid rows are chosen; what is
+checked and what is written are then the same rows.
 
 Whether a row may stay can depend on earlier rows: of rows that share a key or a
 unique value, the first valid one stays.  Only rows that share one with another
